@@ -264,3 +264,365 @@ def apply_defaults(spark: SparkSession, root: str, run_time: str = "2026-05-01 0
     """Facts sent without processed_at get the storage default (the run time)."""
     rows = _facts(spark, root).drop("processed_at")
     return defaults(rows, F.lit(run_time).cast("timestamp")).select("review_id", "rating", "processed_at")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------
+# Each constant states what the job of the same name returns; tests compare the two.
+
+def _rounded(units_sum: str, n: str, digits: int) -> str:
+    return (f"CASE WHEN ({n}) > 0 THEN sign({units_sum}) * ((2 * abs({units_sum}) + ({n})) // (2 * ({n})))"
+            f" / {10 ** digits}.0 END")
+
+
+_RATING = _rounded("sum(rating::BIGINT) * 100", "count(rating)", 2)
+_SCORE = _rounded("sum(round(sentiment_score * 10000)::BIGINT)", "count(sentiment_score)", 4)
+_UTC = "timezone('UTC', {})"
+
+# event-time parsing: date, optional time, optional zone; anything else is null
+_TS_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
+          r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+
+
+def _parse_ts(col: str) -> str:
+    def g(i: int) -> str:
+        return f"regexp_extract({col}, '{_TS_RE}', {i})"
+    local = (f"try_strptime({g(1)} || '-' || {g(2)} || '-' || {g(3)} || ' ' || coalesce(nullif({g(4)}, ''), '00')"
+             f" || ':' || coalesce(nullif({g(5)}, ''), '00') || ':' || coalesce(nullif({g(6)}, ''), '00')"
+             f" || '.' || rpad(coalesce(nullif({g(7)}, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')")
+    zone = g(8)
+    offset = (f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN left({zone}, 1) = '-' THEN -1 ELSE 1 END)"
+              f" * (substr({zone}, 2, 2)::INT * 3600 + substr({zone}, 5, 2)::INT * 60) END")
+    ok = (f"regexp_full_match(coalesce({col}, ''), '{_TS_RE}') AND {g(1)}::INT >= 1"
+          f" AND ({zone} IN ('', 'Z') OR (substr({zone}, 2, 2)::INT <= 23 AND substr({zone}, 5, 2)::INT <= 59))")
+    return f"(CASE WHEN {ok} THEN {local} - to_seconds({offset}) END)"
+
+
+_EDGE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+
+
+def _clean(col: str) -> str:
+    trimmed = f"regexp_replace(lower(coalesce({col}, '')), '^{_EDGE}+|{_EDGE}+$', '', 'g')"
+    return f"regexp_replace({trimmed}, '[^\\p{{L}}\\p{{N}}_.,!?]+', ' ', 'g')"
+
+
+AGG_BY_PRODUCT_SQL = f"""
+SELECT product_id, product_name, category, count(*)::BIGINT AS total_reviews,
+       {_RATING} AS avg_rating, {_SCORE} AS avg_sentiment,
+       count(*) FILTER (WHERE sentiment_label = 'Positivo')::BIGINT AS positivos,
+       count(*) FILTER (WHERE sentiment_label = 'Neutro')::BIGINT AS neutros,
+       count(*) FILTER (WHERE sentiment_label = 'Negativo')::BIGINT AS negativos,
+       {_UTC.format('max(processed_at)')} AS last_updated
+FROM stored_reviews GROUP BY product_id, product_name, category
+"""
+
+AGG_TIMESERIES_SQL = f"""
+SELECT date_trunc('hour', {_UTC.format('event_ts')}) AS hour_bucket, category,
+       count(*)::BIGINT AS num_reviews, {_SCORE} AS avg_sentiment, {_RATING} AS avg_rating
+FROM stored_reviews GROUP BY 1, 2
+"""
+
+AGG_BY_COUNTRY_SQL = f"""
+SELECT country, count(*)::BIGINT AS total_reviews, {_SCORE} AS avg_sentiment
+FROM stored_reviews GROUP BY country
+"""
+
+AGG_BY_CATEGORY_SQL = f"""
+SELECT category, {_SCORE} AS avg_sentiment, {_RATING} AS avg_rating, count(*)::BIGINT AS total
+FROM stored_reviews GROUP BY category
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT sentiment_label, count, row_number() OVER (ORDER BY count DESC, sentiment_label ASC NULLS LAST)::INT AS rank
+FROM (SELECT sentiment_label, count(*)::BIGINT AS count FROM stored_reviews GROUP BY sentiment_label)
+"""
+
+RATING_SENTIMENT_AGREEMENT_SQL = """
+SELECT rating::SMALLINT AS rating, sentiment_label, count,
+       count / sum(count) OVER (PARTITION BY rating) AS share,
+       coalesce(CASE WHEN rating IN (4, 5) THEN 'Positivo' WHEN rating = 3 THEN 'Neutro'
+                     WHEN rating IN (1, 2) THEN 'Negativo' END = sentiment_label, false) AS agrees
+FROM (SELECT rating, sentiment_label, count(*)::BIGINT AS count FROM stored_reviews GROUP BY 1, 2)
+"""
+
+RECONCILE_AGGREGATES_SQL = """
+WITH p AS (SELECT count(*) AS t, count(*) FILTER (WHERE sentiment_label IN ('Positivo', 'Neutro', 'Negativo')) AS l
+           FROM stored_reviews GROUP BY product_id, product_name, category),
+     h AS (SELECT count(*) AS t FROM stored_reviews GROUP BY date_trunc('hour', event_ts), category),
+     c AS (SELECT count(*) AS t FROM stored_reviews GROUP BY country)
+SELECT f.facts, bp.t AS by_product, bh.t AS by_hour, bc.t AS by_country, bp.l AS labelled,
+       (f.facts = bp.t AND f.facts = bh.t AND f.facts = bc.t) AS consistent
+FROM (SELECT count(*)::BIGINT AS facts FROM stored_reviews) f,
+     (SELECT coalesce(sum(t), 0)::BIGINT AS t, coalesce(sum(l), 0)::BIGINT AS l FROM p) bp,
+     (SELECT coalesce(sum(t), 0)::BIGINT AS t FROM h) bh,
+     (SELECT coalesce(sum(t), 0)::BIGINT AS t FROM c) bc
+"""
+
+_PRODUCT_RANKED = f"""
+SELECT row_number() OVER (ORDER BY total_reviews DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST,
+                          category ASC NULLS LAST)::INT AS rank, *
+FROM ({AGG_BY_PRODUCT_SQL})
+"""
+
+PRODUCTS_BY_VOLUME_SQL = f"""
+SELECT rank, product_id, product_name, category, total_reviews, avg_rating, avg_sentiment,
+       positivos, neutros, negativos, last_updated FROM ({_PRODUCT_RANKED})
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT rank, product_name, total_reviews, avg_sentiment FROM ({_PRODUCT_RANKED}) WHERE rank <= 8
+"""
+
+TOP_PRODUCTS_LABELS_SQL = f"""
+SELECT rank, product_name, positivos AS positive, neutros AS neutral, negativos AS negative, total_reviews
+FROM ({_PRODUCT_RANKED}) WHERE rank <= 10
+"""
+
+TIMESERIES_ORDERED_SQL = f"""
+SELECT row_number() OVER (ORDER BY hour_bucket ASC NULLS LAST, category ASC NULLS LAST)::INT AS seq,
+       hour_bucket, category, num_reviews, avg_sentiment, avg_rating
+FROM ({AGG_TIMESERIES_SQL})
+"""
+
+COUNTRIES_BY_VOLUME_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY total_reviews DESC, country ASC NULLS LAST)::INT AS rank,
+         country, total_reviews, avg_sentiment FROM ({AGG_BY_COUNTRY_SQL})) WHERE rank <= 15
+"""
+
+_RECENT = """
+SELECT row_number() OVER (ORDER BY processed_at DESC, event_ts DESC NULLS LAST, review_id ASC)::INT AS rank, *
+FROM stored_reviews QUALIFY rank <= 200
+"""
+
+RECENT_REVIEWS_SQL = f"""
+SELECT rank, review_id, product_name, category, rating::SMALLINT AS rating, sentiment_score, sentiment_label,
+       country, {_UTC.format('event_ts')} AS event_ts
+FROM ({_RECENT})
+"""
+
+RECENT_LABEL_COUNTS_SQL = f"""
+SELECT sentiment_label, count, row_number() OVER (ORDER BY count DESC, sentiment_label ASC NULLS LAST)::INT AS rank
+FROM (SELECT sentiment_label, count(*)::BIGINT AS count FROM ({_RECENT}) GROUP BY sentiment_label)
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT left(review_id, 60) AS review_id, left(product_id, 60) AS product_id, left(product_name, 60) AS product_name,
+       left(category, 60) AS category, left(user_id, 60) AS user_id, rating, left(review_text, 60) AS review_text,
+       left(country, 60) AS country, {_UTC.format('event_ts')} AS event_ts, sentiment_score,
+       left(sentiment_label, 60) AS sentiment_label, {_UTC.format('processed_at')} AS processed_at
+FROM stored_reviews ORDER BY review_id LIMIT 5
+"""
+
+KPI_TOTAL_REVIEWS_SQL = "SELECT count(*)::BIGINT AS total_reviews FROM stored_reviews"
+
+KPI_RECENT_SENTIMENT_SQL = f"SELECT coalesce(avg(sentiment_score), 0.0) AS avg_sentiment FROM ({_RECENT})"
+
+KPI_RECENT_PCT_POSITIVE_SQL = f"""
+SELECT coalesce(100.0 * count(*) FILTER (WHERE sentiment_label = 'Positivo') / nullif(count(*), 0), 0.0)
+       AS pct_positive FROM ({_RECENT})
+"""
+
+KPI_PRODUCT_COUNT_SQL = """
+SELECT count(*)::BIGINT AS products FROM (SELECT DISTINCT product_id, product_name, category FROM stored_reviews)
+"""
+
+DASHBOARD_OVERVIEW_SQL = f"""
+SELECT (SELECT count(*) FROM stored_reviews)::BIGINT AS total_reviews,
+       (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(sentiment_score) END FROM ({_RECENT})) AS recent_avg_sentiment,
+       (SELECT coalesce(100.0 * count(*) FILTER (WHERE sentiment_label = 'Positivo') / nullif(count(*), 0), 0.0)
+        FROM ({_RECENT})) AS recent_pct_positive,
+       ({KPI_PRODUCT_COUNT_SQL}) AS products
+"""
+
+SENTIMENT_LABEL_SQL = """
+SELECT review_id, sentiment_score,
+       CASE WHEN sentiment_score IS NOT NULL AND NOT isnan(sentiment_score) AND sentiment_score >= 0.05 THEN 'Positivo'
+            WHEN sentiment_score IS NOT NULL AND NOT isnan(sentiment_score) AND sentiment_score <= -0.05 THEN 'Negativo'
+            ELSE 'Neutro' END AS label
+FROM stored_reviews
+"""
+
+HOUR_BUCKET_SQL = f"SELECT review_id, date_trunc('hour', {_UTC.format('event_ts')}) AS hour_bucket FROM stored_reviews"
+
+CLEAN_TEXT_SQL = f"SELECT review_text, {_clean('review_text')} AS text_clean FROM (SELECT DISTINCT review_text FROM raw_reviews)"
+
+PARSE_EVENT_TS_SQL = f"SELECT timestamp, {_parse_ts('timestamp')} AS event_ts FROM (SELECT DISTINCT timestamp FROM raw_reviews)"
+
+_REASONS = """list_sort(list_filter([CASE WHEN review_id IS NULL THEN 'null_review_id' END,
+                          CASE WHEN rating IS NULL THEN 'null_rating' END,
+                          CASE WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range' END], lambda x: x IS NOT NULL))"""
+
+VALIDATE_RAW_ROWS_SQL = f"""
+SELECT batch_file, review_id, len({_REASONS}) = 0 AS accepted, {_REASONS} AS reasons FROM raw_reviews
+"""
+
+_DEDUP_ORDER = ("event_ts ASC NULLS LAST, product_id ASC NULLS LAST, product_name ASC NULLS LAST, "
+                "category ASC NULLS LAST, user_id ASC NULLS LAST, review_text ASC NULLS LAST, "
+                "country ASC NULLS LAST, rating ASC NULLS LAST")
+
+_VALID = f"""
+SELECT *, {_parse_ts('timestamp')} AS event_ts FROM raw_reviews
+WHERE review_id IS NOT NULL AND rating BETWEEN 1 AND 5
+"""
+
+DEDUP_REVIEWS_SQL = f"""
+SELECT review_id, product_id, product_name, category, user_id, rating, review_text, country, timestamp, batch_file
+FROM ({_VALID})
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY landed_at, batch_file, {_DEDUP_ORDER}) = 1
+"""
+
+LIST_BATCHES_SQL = """
+SELECT row_number() OVER (ORDER BY landed_at, batch_file)::INT AS seq, batch_file, landed_at, rows
+FROM (SELECT batch_file, timezone('UTC', min(landed_at)) AS landed_at, count(*)::BIGINT AS rows
+      FROM raw_reviews GROUP BY batch_file)
+"""
+
+_NAME_RE = r"^batch_([0-9]{8}T[0-9]{6})_([0-9]{4})\.jsonl$"
+
+BATCH_MANIFEST_SQL = f"""
+SELECT batch_file, landed_at,
+       CASE WHEN regexp_full_match(batch_file, '{_NAME_RE}')
+            THEN try_strptime(regexp_extract(batch_file, '{_NAME_RE}', 1), '%Y%m%dT%H%M%S') END AS name_time,
+       CASE WHEN regexp_full_match(batch_file, '{_NAME_RE}')
+            THEN regexp_extract(batch_file, '{_NAME_RE}', 2)::INT END AS declared_rows,
+       rows,
+       coalesce(batch_file = 'batch_' || strftime(landed_at, '%Y%m%dT%H%M%S') || '_' || lpad(rows::VARCHAR, 4, '0')
+                || '.jsonl', false) AS name_ok,
+       strftime(landed_at, '%Y/%m/%d') || '/' || regexp_replace(batch_file, '\\.jsonl$', '') || '.parquet' AS archive_key
+FROM (SELECT batch_file, timezone('UTC', min(landed_at)) AS landed_at, count(*)::BIGINT AS rows
+      FROM raw_reviews GROUP BY batch_file)
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT batch_file,
+       count(*) FILTER (WHERE date_trunc('hour', event_ts) < date_trunc('hour', landed_at))::BIGINT AS late_rows,
+       max(floor((epoch_us(landed_at) - epoch_us(event_ts)) / 1000000.0))::BIGINT AS max_delay_seconds,
+       count(*) FILTER (WHERE event_ts > landed_at)::BIGINT AS future_rows
+FROM (SELECT batch_file, timezone('UTC', landed_at) AS landed_at, {_parse_ts('timestamp')} AS event_ts
+      FROM raw_reviews WHERE review_id IS NOT NULL AND rating BETWEEN 1 AND 5)
+WHERE event_ts IS NOT NULL GROUP BY batch_file
+"""
+
+PRODUCT_RENAMES_SQL = """
+SELECT * FROM (
+  SELECT product_id, product_name, category, timezone('UTC', min(landed_at)) AS first_seen,
+         timezone('UTC', max(landed_at)) AS last_seen, count(*)::BIGINT AS rows,
+         (count(*) OVER (PARTITION BY product_id))::INT AS variants
+  FROM raw_reviews WHERE product_id IS NOT NULL GROUP BY product_id, product_name, category)
+WHERE variants > 1
+"""
+
+CONFLICTING_DUPLICATES_SQL = """
+WITH r AS (SELECT * FROM raw_reviews WHERE review_id IS NOT NULL),
+per AS (SELECT review_id, count(*)::BIGINT AS copies,
+               count(DISTINCT (review_id, product_id, product_name, category, user_id, rating, review_text,
+                               country, timestamp))::BIGINT AS variants,
+               count(DISTINCT batch_file)::BIGINT AS batches FROM r GROUP BY review_id),
+diff AS (SELECT r.review_id, bool_or(s.rating IS DISTINCT FROM r.rating OR s.product_id IS DISTINCT FROM r.product_id) AS d
+         FROM r JOIN stored_reviews s ON s.review_id = r.review_id GROUP BY r.review_id)
+SELECT per.review_id, copies, variants, batches, diff.review_id IS NOT NULL AS stored, coalesce(diff.d, false) AS stored_differs
+FROM per LEFT JOIN diff ON per.review_id = diff.review_id
+WHERE copies > 1 OR diff.review_id IS NOT NULL
+"""
+
+READ_NAMED_BATCH_SQL = """
+SELECT review_id, product_id, product_name, category, user_id, rating, review_text, country, timestamp, batch_file
+FROM raw_reviews WHERE batch_file = (SELECT batch_file FROM raw_reviews ORDER BY landed_at, batch_file LIMIT 1)
+"""
+
+_VIOLATIONS = """list_sort(list_filter([
+  CASE WHEN product_id IS NULL THEN 'product_id_null' END,
+  CASE WHEN length(product_id) > 10 THEN 'product_id_too_long' END,
+  CASE WHEN product_name IS NULL THEN 'product_name_null' END,
+  CASE WHEN length(product_name) > 200 THEN 'product_name_too_long' END,
+  CASE WHEN length(category) > 100 THEN 'category_too_long' END,
+  CASE WHEN length(user_id) > 36 THEN 'user_id_too_long' END,
+  CASE WHEN length(review_text) > 2000 THEN 'review_text_too_long' END,
+  CASE WHEN length(country) > 2 THEN 'country_too_long' END,
+  CASE WHEN length(review_id) > 36 THEN 'review_id_too_long' END,
+  CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 'rating_out_of_range' END], lambda x: x IS NOT NULL))"""
+
+CHECK_CONSTRAINTS_SQL = f"""
+SELECT review_id, len(v) = 0 AS ok, v AS violations FROM (
+  SELECT review_id, {_VIOLATIONS.replace('length(review_text)', 'length(text_clean)')} AS v
+  FROM (SELECT *, {_clean('review_text')} AS text_clean FROM ({DEDUP_REVIEWS_SQL})))
+"""
+
+_BATCH_CANDIDATES = f"""
+SELECT *, {_VIOLATIONS.replace('length(review_text)', 'length(text_clean)')} AS violations
+FROM (SELECT *, {_clean('review_text')} AS text_clean FROM ({_VALID})
+      QUALIFY row_number() OVER (PARTITION BY batch_file, review_id ORDER BY {_DEDUP_ORDER}) = 1)
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT batch_file, reason, count(*)::BIGINT AS rows FROM (
+  SELECT batch_file, unnest({_REASONS}) AS reason FROM raw_reviews
+  UNION ALL
+  SELECT batch_file, unnest(violations) AS reason FROM ({_BATCH_CANDIDATES}))
+GROUP BY batch_file, reason
+"""
+
+ROW_COUNTS_SQL = f"""
+WITH ins AS (
+  SELECT batch_file, count(*)::BIGINT AS n FROM (
+    SELECT * FROM ({_BATCH_CANDIDATES}) WHERE len(violations) = 0
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY landed_at, batch_file) = 1)
+  WHERE review_id NOT IN (SELECT review_id FROM stored_reviews) GROUP BY batch_file),
+rd AS (SELECT batch_file, count(*)::BIGINT AS rows_read,
+              count(*) FILTER (WHERE review_id IS NOT NULL AND rating BETWEEN 1 AND 5)::BIGINT AS rows_valid,
+              count(DISTINCT review_id) FILTER (WHERE review_id IS NOT NULL AND rating BETWEEN 1 AND 5)::BIGINT
+                AS rows_unique
+       FROM raw_reviews GROUP BY batch_file)
+SELECT rd.batch_file, rows_read, rows_valid, rows_unique, coalesce(ins.n, 0)::BIGINT AS rows_inserted
+FROM rd LEFT JOIN ins ON rd.batch_file = ins.batch_file
+"""
+
+_FRESH_PRODUCT = f"""
+SELECT product_id, product_name, category, total_reviews::INT AS total_reviews, avg_rating::DECIMAL(4,2) AS avg_rating,
+       avg_sentiment, positivos::INT AS positivos, neutros::INT AS neutros, negativos::INT AS negativos, last_updated
+FROM ({AGG_BY_PRODUCT_SQL})
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY last_updated DESC, product_name ASC NULLS LAST,
+                           category ASC NULLS LAST) = 1
+"""
+
+REFRESH_AGGREGATES_SQL = f"""
+SELECT * FROM ({_FRESH_PRODUCT})
+UNION ALL
+SELECT product_id, product_name, category, total_reviews, avg_rating, avg_sentiment, positivos, neutros, negativos,
+       timezone('UTC', last_updated) AS last_updated
+FROM product_summary WHERE product_id NOT IN (SELECT product_id FROM stored_reviews)
+"""
+
+UPSERT_PRODUCT_METRICS_SQL = f"""
+SELECT coalesce(f.product_id, t.product_id) AS product_id,
+       CASE WHEN t.product_id IS NOT NULL THEN t.product_name ELSE f.product_name END AS product_name,
+       CASE WHEN t.product_id IS NOT NULL THEN t.category ELSE f.category END AS category,
+       CASE WHEN f.product_id IS NOT NULL THEN f.total_reviews ELSE t.total_reviews END AS total_reviews,
+       CASE WHEN f.product_id IS NOT NULL THEN f.avg_rating ELSE t.avg_rating END AS avg_rating,
+       CASE WHEN f.product_id IS NOT NULL THEN f.avg_sentiment ELSE t.avg_sentiment END AS avg_sentiment,
+       CASE WHEN f.product_id IS NOT NULL THEN f.positivos ELSE t.positivos END AS positivos,
+       CASE WHEN f.product_id IS NOT NULL THEN f.neutros ELSE t.neutros END AS neutros,
+       CASE WHEN f.product_id IS NOT NULL THEN f.negativos ELSE t.negativos END AS negativos,
+       CASE WHEN f.product_id IS NOT NULL THEN f.last_updated ELSE timezone('UTC', t.last_updated) END AS last_updated
+FROM ({_FRESH_PRODUCT}) f FULL OUTER JOIN product_summary t ON f.product_id = t.product_id
+"""
+
+UPSERT_COUNTRY_SUMMARY_SQL = f"""
+SELECT * FROM ({AGG_BY_COUNTRY_SQL}) WHERE country IS NOT NULL
+UNION ALL
+SELECT country, total_reviews::BIGINT, avg_sentiment FROM country_summary
+WHERE country NOT IN (SELECT country FROM stored_reviews WHERE country IS NOT NULL)
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT review_id, rating::SMALLINT AS rating, TIMESTAMP '2026-05-01 00:00:00' AS processed_at FROM stored_reviews
+"""
+
+FORMAT_KPIS_SQL = f"""
+SELECT format('{{:,}}', total_reviews) AS total_text,
+       printf('%+.3f', CASE WHEN round(recent_avg_sentiment, 3) = 0 THEN 0.0 ELSE round(recent_avg_sentiment, 3) END)
+         AS sentiment_text,
+       printf('%.1f%%', round(recent_pct_positive, 1)) AS positive_text,
+       format('{{:,}}', products) AS products_text
+FROM ({DASHBOARD_OVERVIEW_SQL})
+"""
