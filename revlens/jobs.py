@@ -626,3 +626,49 @@ SELECT format('{{:,}}', total_reviews) AS total_text,
        format('{{:,}}', products) AS products_text
 FROM ({DASHBOARD_OVERVIEW_SQL})
 """
+
+
+# --- messages, landing and stores -----------------------------------------------------------
+
+def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.sources.messages import decode_messages as decode_msgs
+    return decode_msgs(tables.review_messages(spark, root))
+
+
+def encode_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.sources.jsonl import encode_jsonl as encode
+    return encode(_raw(spark, root))
+
+
+def micro_batch(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans.landing import micro_batch as cut
+    pin_utc(spark)
+    return cut(tables.review_messages(spark, root))
+
+
+def land_message_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted deliveries with their landed batch, line number and body (what the landing job writes)."""
+    from revlens.plans.landing import landed_lines
+    pin_utc(spark)
+    return landed_lines(tables.review_messages(spark, root)).select("delivery_tag", "batch_file", "line_no", "record")
+
+
+def error_log(spark: SparkSession, root: str, run_id: str = "manual", failed_at: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Entries the ingest and enrich pipelines log for rejected deliveries and rejected raw rows."""
+    from revlens.sources import error_log as log
+    pin_utc(spark)
+    errors = log.ingest_errors(tables.review_messages(spark, root)).unionByName(log.enrich_errors(_raw(spark, root)))
+    return log.log_entries(errors, run_id, F.lit(failed_at))
+
+
+def write_facts_table(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Bulk-write the fact table to a relational store from the workers and read it back.
+
+    Without a URL an in-process in-memory Derby database is used, which only this
+    Spark application can see; on a cluster pass the URL of a shared server.
+    """
+    import uuid
+    from revlens.sources.jdbc import read_facts, write_facts
+    target = url or f"jdbc:derby:memory:revlens_{uuid.uuid4().hex[:8]};create=true"
+    write_facts(_facts(spark, root), target)
+    return read_facts(spark, target)
