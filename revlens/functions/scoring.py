@@ -59,17 +59,16 @@ def _sign(value: Column) -> Column:
     return F.when(value > 0, F.lit(1)).when(value < 0, F.lit(-1)).otherwise(F.lit(0))
 
 
-def token_values(kinds: Column, valences: Column) -> Column:
+def token_values(kinds: Column, valences: Column, contrast_at: Column) -> Column:
     """Per-token contributions after degree words, negation and contrast.
 
-    ``kinds`` and ``valences`` are aligned arrays (null for unknown tokens).
+    ``kinds`` and ``valences`` are aligned array columns (null for unknown
+    tokens); ``contrast_at`` is the 1-based position of the first contrast word, 0 if none.
     """
     scales = F.array(*[F.lit(s) for s in BOOSTER_SCALES])
-    contrast_at = F.array_position(kinds, "contrast")  # 1-based, 0 when absent
 
     def one(kind: Column, i: Column) -> Column:
-        base = F.when(kind == "word", F.coalesce(F.get(valences, i), F.lit(0.0))).otherwise(F.lit(0.0))
-        base = _dec(base)
+        base = _dec(F.when(kind == "word", F.coalesce(F.get(valences, i), F.lit(0.0))).otherwise(F.lit(0.0)))
 
         def step(acc: Column, d: Column) -> Column:
             j = i - d
@@ -110,16 +109,26 @@ def compound(total: Column, text: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)
 
 
-def score_column(text: Column, lex: Column) -> Column:
-    """Compound score of an already cleaned text using a lexicon map column."""
-    t = F.coalesce(text, F.lit(""))
-    tokens = F.transform(F.split(t, " "), normalise_token)
-    entries = F.transform(tokens, lambda tok: F.try_element_at(lex, tok))
-    kinds = F.transform(entries, lambda e: e.getField("kind"))
-    valences = F.transform(entries, lambda e: e.getField("valence"))
-    values = token_values(kinds, valences)
-    total = F.aggregate(values, F.lit(0).cast(SUM_TYPE), lambda acc, x: (acc + x).cast(SUM_TYPE))
-    return compound(total, t)
+def score_steps(df: DataFrame, text_col: str, lex: Column, out_col: str) -> DataFrame:
+    """Score ``text_col`` in separate projections so each per-row array is computed once.
+
+    The token arrays are referenced many times by the per-token expression; as
+    columns of an earlier projection they are evaluated once per row instead of
+    once per reference.
+    """
+    t = F.coalesce(F.col(text_col), F.lit(""))
+    steps = df.withColumn("_lex", lex) \
+        .withColumn("_txt", t) \
+        .withColumn("_tok", F.transform(F.split(F.col("_txt"), " "), normalise_token))
+    steps = steps.withColumn("_ent", F.transform(F.col("_tok"), lambda tok: F.try_element_at(F.col("_lex"), tok)))
+    steps = steps.withColumn("_kind", F.transform(F.col("_ent"), lambda e: e.getField("kind"))) \
+        .withColumn("_val", F.transform(F.col("_ent"), lambda e: e.getField("valence")))
+    steps = steps.withColumn("_contrast", F.array_position(F.col("_kind"), "contrast"))
+    steps = steps.withColumn("_vals", token_values(F.col("_kind"), F.col("_val"), F.col("_contrast")))
+    steps = steps.withColumn("_sum", F.aggregate(F.col("_vals"), F.lit(0).cast(SUM_TYPE),
+                                                 lambda acc, x: (acc + x).cast(SUM_TYPE)))
+    steps = steps.withColumn(out_col, compound(F.col("_sum"), F.col("_txt")))
+    return steps.drop("_lex", "_txt", "_tok", "_ent", "_kind", "_val", "_contrast", "_vals", "_sum")
 
 
 def lexicon_size(lexicon: DataFrame) -> int:
@@ -135,8 +144,7 @@ def add_scores(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str =
     ``id_cols`` identifying each row.
     """
     if lexicon_size(lexicon) <= MAX_INLINE_LEXICON:
-        with_lex = df.withColumn("_lex", lexicon_map(lexicon))
-        return with_lex.withColumn(out_col, score_column(F.col(text_col), F.col("_lex"))).drop("_lex")
+        return score_steps(df, text_col, lexicon_map(lexicon), out_col)
     if not id_cols:
         raise ValueError("a lexicon beyond the inline size needs id_cols to rejoin scores")
     return score_with_join(df, text_col, lexicon, id_cols, out_col)
@@ -158,9 +166,10 @@ def score_with_join(df: DataFrame, text_col: str, lexicon: DataFrame, id_cols: l
     rebuilt = joined.groupBy(*id_cols).agg(
         F.first("_t").alias("_t"),
         F.array_sort(F.collect_list(F.struct("_pos", "_kind", "_val"))).alias("_e"))
-    kinds = F.transform(F.col("_e"), lambda e: e.getField("_kind"))
-    vals = F.transform(F.col("_e"), lambda e: e.getField("_val"))
-    values = token_values(kinds, vals)
-    total = F.aggregate(values, F.lit(0).cast(SUM_TYPE), lambda acc, x: (acc + x).cast(SUM_TYPE))
-    scores = rebuilt.select(*id_cols, compound(total, F.col("_t")).alias(out_col))
+    arrays = rebuilt.select(*id_cols, "_t", F.transform(F.col("_e"), lambda e: e.getField("_kind")).alias("_kind"),
+                            F.transform(F.col("_e"), lambda e: e.getField("_val")).alias("_val"))
+    arrays = arrays.withColumn("_contrast", F.array_position(F.col("_kind"), "contrast"))
+    arrays = arrays.withColumn("_vals", token_values(F.col("_kind"), F.col("_val"), F.col("_contrast")))
+    total = F.aggregate(F.col("_vals"), F.lit(0).cast(SUM_TYPE), lambda acc, x: (acc + x).cast(SUM_TYPE))
+    scores = arrays.select(*id_cols, compound(total, F.col("_t")).alias(out_col))
     return df.join(scores, id_cols, "left")

@@ -5,48 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time shape: a date, an optional time after T or one space
-# (minutes, seconds and 1-6 fraction digits optional), an optional Z or +HH:MM / -HH:MM.
+# Accepted event-time shape: a date, optionally followed by T or one space and a time
+# (HH:MM, HH:MM:SS or HH:MM:SS.f with 1-6 fraction digits) with an optional Z or +HH:MM / -HH:MM.
 ISO_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
+# The same shape for the strict datetime parser once the separator is a space.
+PARSE_FORMAT = "yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]][XXX]]"
 
 
 def parse_event_ts(text: Column) -> Column:
     """Parse a sender's ISO-8601 string into a UTC timestamp; null when unparsable.
 
-    A string without zone is read as UTC, a date alone as midnight UTC, and an
-    offset is subtracted. Impossible dates and times, epoch digits, day-first
-    dates and junk give null; the expression never raises.
+    One regular-expression check guards the shape, then a single strict parse
+    rejects impossible dates and times (Feb 30, hour 24, second 60, offsets
+    beyond 18 hours). A string without zone is read as UTC (the session zone),
+    a date alone as midnight UTC, and an offset is subtracted. Junk, epoch
+    digits and day-first dates give null; the expression never raises.
     """
-    s = F.coalesce(text, F.lit(""))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_PATTERN, i)
-
-    matched = s.rlike(ISO_PATTERN)
-    year, month, day = part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int")
-    hour = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
-    minute = F.when(part(5) == "", F.lit(0)).otherwise(part(5).try_cast("int"))
-    sec_whole = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    frac = F.when(part(7) == "", F.lit("0")).otherwise(part(7))
-    seconds = F.concat(sec_whole, F.lit("."), frac).try_cast("decimal(8,6)")
-    zone = part(8)
-    off_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.substring(zone, 2, 2).try_cast("int")
-    off_m = F.substring(zone, 5, 2).try_cast("int")
-    offset_seconds = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        off_sign * (off_h * 3600 + off_m * 60))
-    valid_fields = (
-        matched & (year >= 1) & (hour <= 23) & (minute <= 59)
-        & (sec_whole.try_cast("int") <= 59)
-        & ((zone == "") | (zone == "Z") | ((off_h <= 23) & (off_m <= 59)))
-    )
-    local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    utc = F.timestamp_micros(F.unix_micros(local) - offset_seconds.cast("long") * F.lit(1_000_000))
-    return F.when(valid_fields & local.isNotNull(), utc)
+    spaced = F.when(F.length(text) > 10, F.overlay(text, F.lit(" "), 11, 1)).otherwise(text)
+    return F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(spaced, F.lit(PARSE_FORMAT)))
 
 
 def hour_bucket(ts: Column) -> Column:

@@ -278,9 +278,9 @@ _RATING = _rounded("sum(rating::BIGINT) * 100", "count(rating)", 2)
 _SCORE = _rounded("sum(round(sentiment_score * 10000)::BIGINT)", "count(sentiment_score)", 4)
 _UTC = "timezone('UTC', {})"
 
-# event-time parsing: date, optional time, optional zone; anything else is null
-_TS_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
-          r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
+# event-time parsing: date, optional time with optional zone (offsets up to 18 hours); else null
+_TS_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
+          r"(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
 
 
 def _parse_ts(col: str) -> str:
@@ -290,10 +290,11 @@ def _parse_ts(col: str) -> str:
              f" || ':' || coalesce(nullif({g(5)}, ''), '00') || ':' || coalesce(nullif({g(6)}, ''), '00')"
              f" || '.' || rpad(coalesce(nullif({g(7)}, ''), '0'), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')")
     zone = g(8)
+    off_h, off_m = f"substr({zone}, 2, 2)::INT", f"substr({zone}, 5, 2)::INT"
     offset = (f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN left({zone}, 1) = '-' THEN -1 ELSE 1 END)"
-              f" * (substr({zone}, 2, 2)::INT * 3600 + substr({zone}, 5, 2)::INT * 60) END")
+              f" * ({off_h} * 3600 + {off_m} * 60) END")
     ok = (f"regexp_full_match(coalesce({col}, ''), '{_TS_RE}') AND {g(1)}::INT >= 1"
-          f" AND ({zone} IN ('', 'Z') OR (substr({zone}, 2, 2)::INT <= 23 AND substr({zone}, 5, 2)::INT <= 59))")
+          f" AND ({zone} IN ('', 'Z') OR ({off_m} <= 59 AND {off_h} * 60 + {off_m} <= 18 * 60))")
     return f"(CASE WHEN {ok} THEN {local} - to_seconds({offset}) END)"
 
 
@@ -672,3 +673,35 @@ def write_facts_table(spark: SparkSession, root: str, url: str | None = None) ->
     target = url or f"jdbc:derby:memory:revlens_{uuid.uuid4().hex[:8]};create=true"
     write_facts(_facts(spark, root), target)
     return read_facts(spark, target)
+
+
+# --- sketches and learning -------------------------------------------------------------------
+
+def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators.approx import approx_distinct_reviewers as reach
+    return reach(_raw(spark, root))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators.approx import approx_score_quantiles as quantiles
+    return quantiles(_facts(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators.approx import approx_top_products as heavy
+    return heavy(_raw(spark, root))
+
+
+def train_sentiment_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit the rating-supervised text classifier on stored reviews, save it, and label the landed reviews."""
+    from revlens.operators import learning
+    from revlens.session import new_work_dir
+    lexicon = tables.lexicon(spark, root)
+    model = learning.fit_classifier(_facts(spark, root), lexicon)
+    learning.save_model(model, model_path or f"{new_work_dir(spark, 'models')}/sentiment_classifier")
+    return learning.predict_labels(model, dedup(_raw(spark, root)), lexicon)
+
+
+def learn_lexicon_weights(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators import learning
+    return learning.learn_lexicon_weights(_facts(spark, root), tables.lexicon(spark, root))
