@@ -22,17 +22,17 @@ from revlens.operators.dedup import dedup_reviews as dedup
 from revlens.operators.quality import apply_defaults as defaults
 from revlens.operators.validate import validate_raw_rows as validate
 from revlens.plans import enrich, refresh
-from revlens.session import pin_utc
+from revlens.session import prepare_session
 from revlens.sources import tables
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     return tables.stored_reviews(spark, root)
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     return tables.raw_reviews(spark, root)
 
 
@@ -643,21 +643,21 @@ def encode_jsonl(spark: SparkSession, root: str) -> DataFrame:
 
 def micro_batch(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans.landing import micro_batch as cut
-    pin_utc(spark)
+    prepare_session(spark)
     return cut(tables.review_messages(spark, root))
 
 
 def land_message_batches(spark: SparkSession, root: str) -> DataFrame:
     """Accepted deliveries with their landed batch, line number and body (what the landing job writes)."""
     from revlens.plans.landing import landed_lines
-    pin_utc(spark)
+    prepare_session(spark)
     return landed_lines(tables.review_messages(spark, root)).select("delivery_tag", "batch_file", "line_no", "record")
 
 
 def error_log(spark: SparkSession, root: str, run_id: str = "manual", failed_at: str = "2026-05-01 00:00:00") -> DataFrame:
     """Entries the ingest and enrich pipelines log for rejected deliveries and rejected raw rows."""
     from revlens.sources import error_log as log
-    pin_utc(spark)
+    prepare_session(spark)
     errors = log.ingest_errors(tables.review_messages(spark, root)).unionByName(log.enrich_errors(_raw(spark, root)))
     return log.log_entries(errors, run_id, F.lit(failed_at))
 
@@ -705,3 +705,13 @@ def train_sentiment_classifier(spark: SparkSession, root: str, model_path: str |
 def learn_lexicon_weights(spark: SparkSession, root: str) -> DataFrame:
     from revlens.operators import learning
     return learning.learn_lexicon_weights(_facts(spark, root), tables.lexicon(spark, root))
+
+
+def scorer_udf(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct landed texts scored by a per-row model through an Arrow-batched user function."""
+    from revlens.functions.udf_scorer import rule_scorer_factory, scorer_udf as udf_of
+    from revlens.shipping import ship_package
+    ship_package(spark)
+    model = udf_of(rule_scorer_factory(tables.lexicon(spark, root)))
+    texts = _raw(spark, root).select("review_text").distinct()
+    return texts.select("review_text", model(clean(F.col("review_text"))).alias("sentiment_score"))

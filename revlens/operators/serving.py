@@ -108,13 +108,14 @@ def kpi_recent_pct_positive(facts: DataFrame, n: int = RECENT_SLICE) -> DataFram
     return recent_slice(facts, n).agg(F.coalesce(pct, F.lit(0.0)).cast("double").alias("pct_positive"))
 
 
-def dashboard_overview(facts: DataFrame, n: int = RECENT_SLICE) -> DataFrame:
-    """Four headline figures in one row: total reviews, recent mean score, recent % positive, products."""
-    product = agg_by_product(facts)
-    recent = recent_slice(facts, n)
+def overview_from(products: DataFrame, recent: DataFrame) -> DataFrame:
+    """Headline figures from product groups (with total_reviews) and the recent slice, in one row.
+
+    With no facts every figure is 0; with facts but no score in the slice the mean is null.
+    """
     parts = (
-        product.select(F.lit("p").alias("_s"), F.col("total_reviews").alias("_t"),
-                       F.lit(None).cast("double").alias("_score"), F.lit(None).cast("string").alias("_label"))
+        products.select(F.lit("p").alias("_s"), F.col("total_reviews").cast("long").alias("_t"),
+                        F.lit(None).cast("double").alias("_score"), F.lit(None).cast("string").alias("_label"))
         .unionByName(recent.select(F.lit("r").alias("_s"), F.lit(None).cast("long").alias("_t"),
                                    F.col("sentiment_score").alias("_score"),
                                    F.col("sentiment_label").alias("_label"))))
@@ -127,3 +128,8 @@ def dashboard_overview(facts: DataFrame, n: int = RECENT_SLICE) -> DataFrame:
         F.coalesce(F.try_divide(F.count_if(is_r & (F.col("_label") == "Positivo")) * F.lit(100.0), recent_rows),
                    F.lit(0.0)).cast("double").alias("recent_pct_positive"),
         F.count_if(is_p).cast("long").alias("products"))
+
+
+def dashboard_overview(facts: DataFrame, n: int = RECENT_SLICE) -> DataFrame:
+    """Four headline figures in one row: total reviews, recent mean score, recent % positive, products."""
+    return overview_from(agg_by_product(facts), recent_slice(facts, n))

@@ -17,6 +17,9 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # The scorer's array projections make constraint inference over joins explode in
+    # planning time; the filters it would infer are not needed by any job here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -33,7 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    pin_utc(spark)
+    prepare_session(spark)
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     if spark.conf.get("spark.checkpoint.dir", None):
@@ -41,9 +44,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Event-time buckets and date prefixes are defined in UTC, whatever the host zone."""
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings every job relies on, applied to a session created elsewhere.
+
+    Event-time buckets and date prefixes are defined in UTC whatever the host
+    zone, and constraint inference is off (see ``BASE_CONF``).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
