@@ -7,9 +7,9 @@ negators, a contrast word and punctuation emphasis. The lexicon is a table
 
 All per-token work happens inside one row with higher-order array functions, so
 scoring is a projection: no explode, no shuffle, no Python. The lexicon reaches
-the expression as a map built on the cluster by a scalar subquery, after its size
-has been checked; a larger lexicon goes through a broadcast-free join instead
-(``score_with_join``).
+the expression as a hashed table of small maps built on the cluster by a scalar
+subquery, after its size has been checked; a larger lexicon goes through a
+shuffle join instead (``score_with_join``).
 """
 
 from __future__ import annotations
@@ -29,20 +29,43 @@ QUESTION_MANY = 0.96                # when there are more than 3
 NORMALIZATION_ALPHA = 15.0          # compound = s / sqrt(s*s + alpha)
 EDGE_PUNCT = r"^[.,!?]+|[.,!?]+$"   # stripped from token edges unless <= 2 chars remain
 
-# Exact decimal arithmetic for valences so that summation order never flips the sign of a zero sum.
-VALUE_TYPE = "decimal(30,15)"
-SUM_TYPE = "decimal(38,15)"
+# Exact integer arithmetic: values are held in units of 1e-13. Valences are taken to 4 decimals,
+# degree scales and the negation factor to 2 and contrast factors to 1, so three negations and
+# a contrast factor stay whole numbers of units; sums never depend on their order.
+UNIT_EXP = 13
+VALENCE_DIGITS = 4
 
 # A lexicon up to this many tokens is shipped inside the expression as a map.
 MAX_INLINE_LEXICON = 200_000
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """Scalar-subquery map token -> struct(valence, kind), computed on the cluster."""
-    entries = F.collect_list(F.struct(F.col("token"), F.struct(
-        F.col("valence").cast("double").alias("valence"), F.col("kind").alias("kind"))))
-    return (lexicon.where(F.col("token").isNotNull())
-            .agg(F.map_from_entries(entries).alias("lex")).scalar())
+def lexicon_buckets(lexicon: DataFrame, buckets: int) -> Column:
+    """Scalar subquery: the lexicon as ``buckets`` small maps token -> struct(valence, kind).
+
+    Spark looks up a map key by scanning the map, so one 400-entry map costs 400
+    comparisons per token. Hashing the token to a bucket first makes a lookup one
+    array access plus a scan of about one entry. Built once, on the cluster.
+    """
+    entries = F.collect_list(F.struct(
+        F.pmod(F.hash(F.col("token")), F.lit(buckets)).alias("b"), F.col("token").alias("k"),
+        F.struct(F.col("valence").cast("double").alias("valence"), F.col("kind").alias("kind")).alias("v")))
+    table = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.map_from_entries(
+        F.transform(F.filter(F.col("_e"), lambda e: e.getField("b") == b),
+                    lambda e: F.struct(e.getField("k"), e.getField("v")))))
+    return (lexicon.where(F.col("token").isNotNull()).agg(entries.alias("_e"))
+            .select(table.alias("lex")).scalar())
+
+
+def bucket_count(size: int) -> int:
+    """A power of two at least twice the lexicon size."""
+    n = 1
+    while n < 2 * max(size, 1):
+        n *= 2
+    return n
+
+
+def lookup(table: Column, buckets: int, tok: Column) -> Column:
+    return F.try_element_at(F.get(table, F.pmod(F.hash(tok), F.lit(buckets))), tok)
 
 
 def normalise_token(tok: Column) -> Column:
@@ -51,65 +74,82 @@ def normalise_token(tok: Column) -> Column:
     return F.when(F.char_length(stripped) <= 2, tok).otherwise(stripped)
 
 
-def _dec(value) -> Column:
-    return F.lit(value).cast(VALUE_TYPE) if not isinstance(value, Column) else value.cast(VALUE_TYPE)
+def _units(value: float, digits: int) -> int:
+    """A parameter as a whole number of 10^-digits."""
+    return int(round(value * 10 ** digits))
 
 
 def _sign(value: Column) -> Column:
     return F.when(value > 0, F.lit(1)).when(value < 0, F.lit(-1)).otherwise(F.lit(0))
 
 
+def valence_units(valence: Column) -> Column:
+    """A valence (4 decimals) in value units."""
+    return (F.round(valence.cast("double") * F.lit(10 ** VALENCE_DIGITS)).cast("long")
+            * F.lit(10 ** (UNIT_EXP - VALENCE_DIGITS)))
+
+
 def token_values(kinds: Column, valences: Column, contrast_at: Column) -> Column:
-    """Per-token contributions after degree words, negation and contrast.
+    """Per-token contributions (long units) after degree words, negation and contrast.
 
-    ``kinds`` and ``valences`` are aligned array columns (null for unknown
-    tokens); ``contrast_at`` is the 1-based position of the first contrast word, 0 if none.
+    ``kinds`` and ``valences`` are aligned array columns, valences already in units
+    (null for unknown tokens); ``contrast_at`` is the 1-based position of the first
+    contrast word, 0 if none. The three preceding positions are applied nearest
+    first; preceding lexicon words have no effect.
     """
-    scales = F.array(*[F.lit(s) for s in BOOSTER_SCALES])
+    neg = _units(NEGATION_FACTOR, 2)
+    before, after = _units(CONTRAST_BEFORE, 1), _units(CONTRAST_AFTER, 1)
+    # degree-word term: valence units (1e-13) x scale (1e-2) -> divide by 100 (exact: valences have 4 decimals)
+
+    scales = F.array(*[F.lit(_units(x, 2)) for x in BOOSTER_SCALES])
 
     def one(kind: Column, i: Column) -> Column:
-        base = _dec(F.when(kind == "word", F.coalesce(F.get(valences, i), F.lit(0.0))).otherwise(F.lit(0.0)))
+        base = F.when(kind == "word", F.coalesce(F.get(valences, i), F.lit(0))).otherwise(F.lit(0)).cast("long")
 
         def step(acc: Column, d: Column) -> Column:
             j = i - d
             kj = F.when(j >= 0, F.get(kinds, j))
-            bj = _dec(F.coalesce(F.get(valences, j), F.lit(0.0)))
-            scale = _dec(F.get(scales, d - 1))
-            boosted = _dec(acc + _dec(bj * _sign(acc)) * scale)
-            negated = _dec(acc * _dec(F.lit(NEGATION_FACTOR)))
-            return _dec(F.when(kj == "booster", boosted).when(kj == "negator", negated).otherwise(acc))
+            bj = F.coalesce(F.get(valences, j), F.lit(0))
+            boosted = acc + F.call_function("div", bj * _sign(acc) * F.get(scales, d - 1), F.lit(100))
+            negated = F.call_function("div", acc * F.lit(neg), F.lit(100))
+            return F.when(kj == "booster", boosted).when(kj == "negator", negated).otherwise(acc).cast("long")
 
-        modified = F.when(base != 0, F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base, step)).otherwise(base)
+        modified = F.when(base != 0, F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base, step)) \
+            .otherwise(F.lit(0).cast("long"))
         pos = i + 1
-        factor = (F.when(contrast_at == 0, F.lit(1.0))
-                  .when(pos < contrast_at, F.lit(CONTRAST_BEFORE))
-                  .when(pos > contrast_at, F.lit(CONTRAST_AFTER))
-                  .otherwise(F.lit(1.0)))
-        return _dec(modified * _dec(factor))
+        return (F.when(contrast_at == 0, modified)
+                .when(pos < contrast_at, F.call_function("div", modified * F.lit(before), F.lit(10)))
+                .when(pos > contrast_at, F.call_function("div", modified * F.lit(after), F.lit(10)))
+                .otherwise(modified)).cast("long")
 
     return F.transform(kinds, one)
 
 
 def punctuation_emphasis(text: Column) -> Column:
-    """Emphasis added in the direction of the sum: '!' up to four, '?' in twos-threes or more."""
+    """Emphasis in units, added in the direction of the sum: '!' up to four, '?' in twos-threes or more."""
     bangs = F.char_length(text) - F.char_length(F.replace(text, F.lit("!"), F.lit("")))
     quest = F.char_length(text) - F.char_length(F.replace(text, F.lit("?"), F.lit("")))
-    ep = _dec(F.least(bangs, F.lit(EXCLAMATION_MAX)) * F.lit(EXCLAMATION_STEP))
-    qp = (F.when(quest > 3, F.lit(QUESTION_MANY))
-          .when(quest >= 2, quest * F.lit(QUESTION_STEP))
-          .otherwise(F.lit(0.0)))
-    return _dec(ep + _dec(qp))
+    unit = 10 ** UNIT_EXP
+    ep = F.least(bangs, F.lit(EXCLAMATION_MAX)).cast("long") * F.lit(_units(EXCLAMATION_STEP, 3) * unit // 1000)
+    qp = (F.when(quest > 3, F.lit(_units(QUESTION_MANY, 2) * unit // 100))
+          .when(quest >= 2, quest.cast("long") * F.lit(_units(QUESTION_STEP, 2) * unit // 100))
+          .otherwise(F.lit(0)))
+    return ep + qp
 
 
 def compound(total: Column, text: Column) -> Column:
     """Normalised compound score rounded half away from zero to 4 places."""
     emphasis = punctuation_emphasis(text)
     s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    s = s.cast("double")
+    s = s.cast("double") / F.lit(float(10 ** UNIT_EXP))
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)
 
 
-def score_steps(df: DataFrame, text_col: str, lex: Column, out_col: str) -> DataFrame:
+def _sum_units(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+
+def score_steps(df: DataFrame, text_col: str, lex: Column, buckets: int, out_col: str) -> DataFrame:
     """Score ``text_col`` in separate projections so each per-row array is computed once.
 
     The token arrays are referenced many times by the per-token expression; as
@@ -120,13 +160,12 @@ def score_steps(df: DataFrame, text_col: str, lex: Column, out_col: str) -> Data
     steps = df.withColumn("_lex", lex) \
         .withColumn("_txt", t) \
         .withColumn("_tok", F.transform(F.split(F.col("_txt"), " "), normalise_token))
-    steps = steps.withColumn("_ent", F.transform(F.col("_tok"), lambda tok: F.try_element_at(F.col("_lex"), tok)))
+    steps = steps.withColumn("_ent", F.transform(F.col("_tok"), lambda tok: lookup(F.col("_lex"), buckets, tok)))
     steps = steps.withColumn("_kind", F.transform(F.col("_ent"), lambda e: e.getField("kind"))) \
-        .withColumn("_val", F.transform(F.col("_ent"), lambda e: e.getField("valence")))
+        .withColumn("_val", F.transform(F.col("_ent"), lambda e: valence_units(e.getField("valence"))))
     steps = steps.withColumn("_contrast", F.array_position(F.col("_kind"), "contrast"))
     steps = steps.withColumn("_vals", token_values(F.col("_kind"), F.col("_val"), F.col("_contrast")))
-    steps = steps.withColumn("_sum", F.aggregate(F.col("_vals"), F.lit(0).cast(SUM_TYPE),
-                                                 lambda acc, x: (acc + x).cast(SUM_TYPE)))
+    steps = steps.withColumn("_sum", _sum_units(F.col("_vals")))
     steps = steps.withColumn(out_col, compound(F.col("_sum"), F.col("_txt")))
     return steps.drop("_lex", "_txt", "_tok", "_ent", "_kind", "_val", "_contrast", "_vals", "_sum")
 
@@ -143,8 +182,10 @@ def add_scores(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str =
     otherwise tokens are joined to it with a shuffle keyed by token, which needs
     ``id_cols`` identifying each row.
     """
-    if lexicon_size(lexicon) <= MAX_INLINE_LEXICON:
-        return score_steps(df, text_col, lexicon_map(lexicon), out_col)
+    size = lexicon_size(lexicon)
+    if size <= MAX_INLINE_LEXICON:
+        buckets = bucket_count(size)
+        return score_steps(df, text_col, lexicon_buckets(lexicon, buckets), buckets, out_col)
     if not id_cols:
         raise ValueError("a lexicon beyond the inline size needs id_cols to rejoin scores")
     return score_with_join(df, text_col, lexicon, id_cols, out_col)
@@ -160,7 +201,7 @@ def score_with_join(df: DataFrame, text_col: str, lexicon: DataFrame, id_cols: l
     keyed = df.select(*id_cols, F.coalesce(F.col(text_col), F.lit("")).alias("_t")).dropDuplicates(id_cols)
     toks = keyed.select(*id_cols, "_t", F.posexplode(F.split("_t", " ")).alias("_pos", "_tok"))
     toks = toks.withColumn("_tok", normalise_token(F.col("_tok")))
-    lex = lexicon.select(F.col("token").alias("_tok"), F.col("valence").cast("double").alias("_val"),
+    lex = lexicon.select(F.col("token").alias("_tok"), valence_units(F.col("valence")).alias("_val"),
                          F.col("kind").alias("_kind"))
     joined = toks.join(lex, "_tok", "left")
     rebuilt = joined.groupBy(*id_cols).agg(
@@ -170,6 +211,5 @@ def score_with_join(df: DataFrame, text_col: str, lexicon: DataFrame, id_cols: l
                             F.transform(F.col("_e"), lambda e: e.getField("_val")).alias("_val"))
     arrays = arrays.withColumn("_contrast", F.array_position(F.col("_kind"), "contrast"))
     arrays = arrays.withColumn("_vals", token_values(F.col("_kind"), F.col("_val"), F.col("_contrast")))
-    total = F.aggregate(F.col("_vals"), F.lit(0).cast(SUM_TYPE), lambda acc, x: (acc + x).cast(SUM_TYPE))
-    scores = arrays.select(*id_cols, compound(total, F.col("_t")).alias(out_col))
+    scores = arrays.select(*id_cols, compound(_sum_units(F.col("_vals")), F.col("_t")).alias(out_col))
     return df.join(scores, id_cols, "left")
