@@ -125,22 +125,25 @@ def rating_sentiment_agreement(facts: DataFrame) -> DataFrame:
 
 
 def reconcile_aggregates(facts: DataFrame) -> DataFrame:
-    """Fact count against the totals of the three aggregates, all from one scan of the facts."""
-    product = agg_by_product(facts)
-    metrics = [
-        facts.select(F.lit("facts").alias("m"), F.lit(1).cast("long").alias("v")),
-        product.select(F.lit("by_product").alias("m"), F.col("total_reviews").cast("long").alias("v")),
-        product.select(F.lit("labelled").alias("m"),
-                       (F.col("positivos") + F.col("neutros") + F.col("negativos")).cast("long").alias("v")),
-        agg_timeseries(facts).select(F.lit("by_hour").alias("m"), F.col("num_reviews").cast("long").alias("v")),
-        agg_by_country(facts).select(F.lit("by_country").alias("m"), F.col("total_reviews").cast("long").alias("v")),
-    ]
-    stacked = metrics[0]
-    for m in metrics[1:]:
-        stacked = stacked.unionByName(m)
+    """Fact count against the totals of the three aggregates, from a single scan of the facts.
+
+    One grouping-sets aggregate computes the product, hour x category and country
+    groups and the grand total together (Spark expands each fact once per set and
+    combines map-side); the group sizes are then summed per set.
+    """
+    hour = hour_bucket(F.col("event_ts")).alias("hour_bucket")
+    labelled = F.col("sentiment_label").isin("Positivo", "Neutro", "Negativo")
+    keys = ["product_id", "product_name", "category", "hour_bucket", "country"]
+    groups = facts.select("product_id", "product_name", "category", "country", hour, labelled.alias("_lab")) \
+        .groupingSets([["product_id", "product_name", "category"], ["hour_bucket", "category"], ["country"], []],
+                      *keys) \
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("_lab").alias("l"), F.grouping_id().alias("g"))
+    # grouping id bits follow ``keys``, most significant first: 0 where the set groups by the column
+    gid = {"facts": 0b11111, "by_product": 0b00011, "by_hour": 0b11001, "by_country": 0b11110}
     z = F.lit(0).cast("long")
-    out = stacked.agg(*[F.coalesce(F.sum(F.when(F.col("m") == name, F.col("v"))), z).alias(name)
-                        for name in ("facts", "by_product", "by_hour", "by_country", "labelled")])
+    out = groups.agg(
+        *[F.coalesce(F.sum(F.when(F.col("g") == v, F.col("n"))), z).cast("long").alias(k) for k, v in gid.items()],
+        F.coalesce(F.sum(F.when(F.col("g") == gid["by_product"], F.col("l"))), z).cast("long").alias("labelled"))
     return out.withColumn("consistent", (F.col("facts") == F.col("by_product"))
                           & (F.col("facts") == F.col("by_hour")) & (F.col("facts") == F.col("by_country")))
 

@@ -1,9 +1,12 @@
 """Distributed ranking of a totally ordered DataFrame.
 
 A window without ``partitionBy`` moves every row into one task. Instead the
-rows are range-partitioned on the full sort order, numbered inside each
-partition, and shifted by the row count of all earlier partitions. Only the
-per-partition counts (one row per partition) are gathered.
+input is computed once (checkpointed to the shared folder, which also cuts its
+lineage), range-partitioned on the full sort order and sorted inside each
+partition. ``monotonically_increasing_id`` then carries the partition index and
+the row's position inside it; a row's rank is that position plus the row count
+of all earlier partitions. Only the per-partition counts (one row per
+partition) are gathered and broadcast.
 """
 
 from __future__ import annotations
@@ -11,22 +14,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row position
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back from there."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    base = materialize(df)
+    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_mono", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mono"), _ROW_BITS)) \
+        .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1)
+    counts = base.repartitionByRange(n, *order).select(F.spark_partition_id().cast("long").alias("_pid")) \
+        .groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
     # one row per partition: bounded by the partition count, safe to broadcast
-    ranked = local.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop("_pid", "_local", "_off")
+    ranked = ranged.join(F.broadcast(offsets), "_pid")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")) \
+        .drop("_pid", "_local", "_off", "_mono")
 
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
