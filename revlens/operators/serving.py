@@ -40,6 +40,16 @@ def recent_reviews(facts: DataFrame, n: int = RECENT_SLICE) -> DataFrame:
         "sentiment_score", "sentiment_label", "country", "event_ts")
 
 
+# Column titles of the dashboard's recent-review list (kept in the dashboard's language).
+DISPLAY_TITLES = {"product_name": "Producto", "rating": "Rating", "sentiment_label": "Sentimiento",
+                  "sentiment_score": "Score", "country": "País"}
+
+
+def recent_display(facts: DataFrame, n: int = RECENT_SLICE) -> DataFrame:
+    """The recent slice as the dashboard lists it: five columns under their display titles."""
+    return recent_slice(facts, n).select("rank", *[F.col(c).alias(t) for c, t in DISPLAY_TITLES.items()])
+
+
 def products_by_volume(facts: DataFrame) -> DataFrame:
     ranked = global_rank(agg_by_product(facts), product_order())
     return ranked.select("rank", "product_id", "product_name", "category", "total_reviews", "avg_rating",

@@ -149,3 +149,53 @@ def raw_batch(raw: DataFrame, batch: str | Column) -> DataFrame:
 def first_batch_name(raw: DataFrame) -> Column:
     """Scalar subquery: the earliest landed batch (landing time, then name)."""
     return raw.agg(F.min_by("batch_file", F.struct("landed_at", "batch_file")).alias("b")).scalar()
+
+
+# --- the job with its writes ------------------------------------------------------------
+
+def run_batch(spark, landing_root: str, name: str, stored: DataFrame, lexicon: DataFrame, facts_root: str,
+              archive_root: str, log_root: str, run_time, strict: bool = False) -> dict[str, int]:
+    """Apply one landed batch file and write everything the job owns.
+
+    Reads the named batch with the fixed schema (an empty name is an error);
+    logs rejected raw rows and quarantined rows with their reasons; appends the
+    new facts as partition ``batch=<name>`` of ``facts_root`` (a rerun replaces
+    that partition, and ids already stored or inserted by other batches are
+    skipped, so replays change nothing); archives every deduplicated row under
+    the UTC run date; returns rows read, valid, deduplicated and inserted.
+    """
+    from pyspark import StorageLevel
+
+    from revlens.operators.quality import enforce_strict
+    from revlens.sources import error_log
+    from revlens.sources.archive import write_archive
+    from revlens.sources.jsonl import read_named_batch
+
+    when = F.lit(run_time).cast("timestamp")
+    rows = read_named_batch(spark, landing_root, name).withColumn("landed_at", when) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = batch_candidates(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    if strict:
+        enforce_strict(candidates)
+    errors = error_log.enrich_errors(rows).unionByName(error_log.quarantine_errors(candidates))
+    error_log.append(spark, errors, log_root, f"enrich-{name}", when)
+
+    try:
+        earlier = spark.read.parquet(facts_root).where(F.col("batch") != name).select("review_id")
+    except Exception:
+        earlier = spark.createDataFrame([], "review_id string")
+    history = stored.select("review_id").unionByName(earlier)
+    ok = candidates.where(F.size("violations") == 0).drop("violations", "landed_at")
+    fresh = ok.join(history, "review_id", "left_anti")
+    facts = score_facts(fresh, lexicon).select(*FACT_COLUMNS)
+    (facts.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch").parquet(facts_root))
+    write_archive(score_facts(candidates.drop("violations", "landed_at"), lexicon), archive_root)
+
+    valid = F.size(rejection_reasons(F.col("review_id"), F.col("rating"))) == 0
+    counts = rows.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(valid).alias("rows_valid"),
+                      F.count_distinct(F.when(valid, F.col("review_id"))).alias("rows_unique")).first().asDict()
+    counts["rows_inserted"] = spark.read.parquet(facts_root).where(F.col("batch") == name).count()
+    rows.unpersist()
+    candidates.unpersist()
+    return counts

@@ -76,3 +76,30 @@ def timeseries_rejects(facts: DataFrame) -> DataFrame:
                                                                        F.lit("null")),
                               F.lit(" category="), F.coalesce(F.col("category"), F.lit("null")),
                               F.lit(" rows="), F.col("num_reviews").cast("string")).alias("error_message"))
+
+
+# --- the job with its writes ------------------------------------------------------------
+
+def run_refresh(facts: DataFrame, store_root: str, product_summary: DataFrame, country_summary: DataFrame,
+                log_root: str, run_id: str = "refresh") -> bool:
+    """Recompute the aggregates from all facts and publish them; with no facts change nothing.
+
+    The hourly series is replaced by a complete new version (readers see the old
+    or the new one, never a partial one) and groups it cannot hold go to the
+    error log; the country and product summaries are upserted into new versions
+    starting from their latest published version (or the given tables).
+    """
+    from revlens.sources import error_log, snapshots
+
+    spark = facts.sparkSession
+    if facts.isEmpty():
+        return False
+    snapshots.publish(timeseries_table(facts), f"{store_root}/agg_timeseries")
+    error_log.append(spark, timeseries_rejects(facts).select(F.lit("refresh").alias("pipeline_name"),
+                                                             "error_message"),
+                     log_root, run_id, F.current_timestamp())
+    countries = snapshots.read_latest_or(spark, f"{store_root}/agg_by_country", country_summary)
+    snapshots.publish(merged_country_summary(facts, countries), f"{store_root}/agg_by_country")
+    products = snapshots.read_latest_or(spark, f"{store_root}/agg_by_product", product_summary)
+    snapshots.publish(merged_product_summary(facts, products), f"{store_root}/agg_by_product")
+    return True

@@ -42,3 +42,12 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     """Every landed batch, each row tagged with the batch it came from (fixed schema, partition-discovered name)."""
     df = spark.read.schema(RAW_SCHEMA.add("batch_file", "string")).json(landing_root)
     return df.select(*RAW_FIELDS, "batch_file")
+
+
+def list_landed_files(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Landed files with their size and landing (modification) time, oldest first; contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.txt").load(landing_root)
+             .select("path", "length", "modificationTime"))
+    return files.withColumn("batch_file", F.regexp_extract("path", r"batch_file=([^/]+)/", 1)) \
+        .orderBy("modificationTime", "path")

@@ -10,16 +10,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Large inputs scan as many splits and pass through unchanged; a small file
+    with one row group would otherwise run all per-row parsing, cleaning and
+    scoring in a single task before the first shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def raw_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_reviews")
+    return spread(read_table(spark, root, "raw_reviews"))
 
 
 def stored_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stored_reviews")
+    return spread(read_table(spark, root, "stored_reviews"))
 
 
 def review_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "review_messages")
+    return spread(read_table(spark, root, "review_messages"))
 
 
 def lexicon(spark: SparkSession, root: str) -> DataFrame:
