@@ -34,8 +34,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     from revlens.session import build_session
-    spark = build_session(args.master or "local[*]", args.shuffle_partitions) if args.master else \
-        build_session(shuffle_partitions=args.shuffle_partitions)
+    spark = build_session(args.master, args.shuffle_partitions)
     getattr(jobs, args.job)(spark, args.data).write.mode("overwrite").parquet(args.output)
     return 0
 

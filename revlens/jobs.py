@@ -66,6 +66,14 @@ def reconcile_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return agg.reconcile_aggregates(_facts(spark, root))
 
 
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return agg.reviewer_activity(_facts(spark, root))
+
+
+def product_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return agg.product_sentiment_trend(_facts(spark, root))
+
+
 # --- dashboard reads ------------------------------------------------------------------
 
 def products_by_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -715,3 +723,19 @@ def scorer_udf(spark: SparkSession, root: str) -> DataFrame:
     model = udf_of(rule_scorer_factory(tables.lexicon(spark, root)))
     texts = _raw(spark, root).select("review_text").distinct()
     return texts.select("review_text", model(clean(F.col("review_text"))).alias("sentiment_score"))
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT user_id, count(*)::BIGINT AS reviews, count(DISTINCT product_id)::BIGINT AS products,
+       count(DISTINCT country)::BIGINT AS countries, {_UTC.format('min(event_ts)')} AS first_review,
+       {_UTC.format('max(event_ts)')} AS last_review, {_RATING} AS avg_rating,
+       count(*) FILTER (WHERE sentiment_label = 'Positivo') / count(*) AS positive_share
+FROM stored_reviews WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+PRODUCT_SENTIMENT_TREND_SQL = f"""
+SELECT product_id, day, reviews, avg_sentiment,
+       round(avg_sentiment - lag(avg_sentiment) OVER (PARTITION BY product_id ORDER BY day), 4) AS change
+FROM (SELECT product_id, CAST({_UTC.format('event_ts')} AS DATE) AS day, count(*)::BIGINT AS reviews,
+             {_SCORE} AS avg_sentiment
+      FROM stored_reviews WHERE event_ts IS NOT NULL GROUP BY 1, 2)
+"""

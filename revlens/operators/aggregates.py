@@ -148,6 +148,40 @@ def reconcile_aggregates(facts: DataFrame) -> DataFrame:
                           & (F.col("facts") == F.col("by_hour")) & (F.col("facts") == F.col("by_country")))
 
 
+def reviewer_activity(facts: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, distinct products and countries, first and last review, mean rating, share positive.
+
+    Bulk or fake reviewers stand out by volume, reach and a one-sided label mix.
+    Facts without a reviewer are left out.
+    """
+    rows = facts.where(F.col("user_id").isNotNull())
+    return rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.countDistinct("product_id").alias("products"),
+        F.countDistinct("country").alias("countries"),
+        F.min("event_ts").alias("first_review"), F.max("event_ts").alias("last_review"),
+        *_rating_parts(),
+        F.count_if(F.col("sentiment_label") == "Positivo").alias("_pos")).select(
+        "user_id", "reviews", "products", "countries", "first_review", "last_review",
+        rounded_mean(F.col("_rs"), F.col("_rn"), RATING_DIGITS).alias("avg_rating"),
+        (F.col("_pos") / F.col("reviews")).alias("positive_share"))
+
+
+def product_sentiment_trend(facts: DataFrame) -> DataFrame:
+    """Per product and UTC event day: reviews, rounded mean score, and the change from the previous day with reviews.
+
+    The window runs over the daily aggregate (one row per product and day), so a
+    product holding many reviews never sends them to one task.
+    """
+    from pyspark.sql import Window
+    daily = facts.where(F.col("event_ts").isNotNull()).groupBy(
+        "product_id", F.to_date("event_ts").alias("day")).agg(F.count(F.lit(1)).alias("reviews"), *_score_parts())
+    daily = daily.select("product_id", "day", "reviews",
+                         rounded_mean(F.col("_ss"), F.col("_sn"), SCORE_DIGITS).alias("avg_sentiment"))
+    prev = F.lag("avg_sentiment").over(Window.partitionBy("product_id").orderBy("day"))
+    return daily.withColumn("change", F.round(F.col("avg_sentiment") - prev, SCORE_DIGITS))
+
+
 def product_storage_rows(fresh: DataFrame) -> DataFrame:
     """Product aggregate rows cast to the stored summary's types."""
     return fresh.select(

@@ -23,14 +23,18 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "revlens",
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "revlens",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
+    ``master`` is set only when given, so a cluster submission keeps its own.
+
     ``checkpoint_dir`` is applied only when the cluster does not already name
     ``spark.checkpoint.dir``; on a cluster that setting points at shared storage.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
