@@ -20,6 +20,7 @@ from revlens.functions.labels import sentiment_label
 from revlens.functions.scoring import add_scores
 from revlens.functions.text import clean_text
 from revlens.operators.dedup import dedup_reviews, dedup_within_batch, first_by, with_event_ts
+from revlens.operators.merge import absent_rows
 from revlens.operators.quality import constraint_violations
 from revlens.operators.validate import rejection_reasons
 from revlens.schemas import FACT_COLUMNS, RAW_FIELDS
@@ -84,8 +85,7 @@ def enrich_batch(batch_rows: DataFrame, stored: DataFrame, lexicon: DataFrame, r
                                    if "landed_at" not in batch_rows.columns else batch_rows)
     facts = to_facts(per_batch, run_time)
     ok = facts.where(F.size(constraint_violations(facts)) == 0)
-    fresh = ok.join(stored.select("review_id"), "review_id", "left_anti")
-    return score_facts(fresh, lexicon)
+    return score_facts(absent_rows(ok, stored), lexicon)
 
 
 def archive_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -186,8 +186,7 @@ def run_batch(spark, landing_root: str, name: str, stored: DataFrame, lexicon: D
         earlier = spark.createDataFrame([], "review_id string")
     history = stored.select("review_id").unionByName(earlier)
     ok = candidates.where(F.size("violations") == 0).drop("violations", "landed_at")
-    fresh = ok.join(history, "review_id", "left_anti")
-    facts = score_facts(fresh, lexicon).select(*FACT_COLUMNS)
+    facts = score_facts(absent_rows(ok, history), lexicon).select(*FACT_COLUMNS)
     (facts.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch").parquet(facts_root))
     write_archive(score_facts(candidates.drop("violations", "landed_at"), lexicon), archive_root)
