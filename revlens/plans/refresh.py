@@ -78,6 +78,12 @@ def timeseries_rejects(facts: DataFrame) -> DataFrame:
                               F.lit(" rows="), F.col("num_reviews").cast("string")).alias("error_message"))
 
 
+def country_rejects(facts: DataFrame) -> DataFrame:
+    """The null-country group, which the stored country summary cannot hold, for the error log."""
+    return agg_by_country(facts).where(F.col("country").isNull()).select(
+        F.concat(F.lit("null_group: country=null rows="), F.col("total_reviews").cast("string")).alias("error_message"))
+
+
 # --- the job with its writes ------------------------------------------------------------
 
 def run_refresh(facts: DataFrame, store_root: str, product_summary: DataFrame, country_summary: DataFrame,
@@ -95,8 +101,8 @@ def run_refresh(facts: DataFrame, store_root: str, product_summary: DataFrame, c
     if facts.isEmpty():
         return False
     snapshots.publish(timeseries_table(facts), f"{store_root}/agg_timeseries")
-    error_log.append(spark, timeseries_rejects(facts).select(F.lit("refresh").alias("pipeline_name"),
-                                                             "error_message"),
+    rejects = timeseries_rejects(facts).unionByName(country_rejects(facts))
+    error_log.append(spark, rejects.select(F.lit("refresh").alias("pipeline_name"), "error_message"),
                      log_root, run_id, F.current_timestamp())
     countries = snapshots.read_latest_or(spark, f"{store_root}/agg_by_country", country_summary)
     snapshots.publish(merged_country_summary(facts, countries), f"{store_root}/agg_by_country")

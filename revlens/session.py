@@ -20,6 +20,8 @@ BASE_CONF = {
     # The scorer's array projections make constraint inference over joins explode in
     # planning time; the filters it would infer are not needed by any job here.
     "spark.sql.constraintPropagation.enabled": "false",
+    # files of checkpointed intermediate results are removed once nothing references them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

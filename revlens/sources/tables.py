@@ -17,10 +17,12 @@ def spread(df: DataFrame) -> DataFrame:
     with one row group would otherwise run all per-row parsing, cleaning and
     scoring in a single task before the first shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without access to the underlying splits keep the scan as it is
+    return df.repartition(slots) if splits < slots else df
 
 
 def raw_reviews(spark: SparkSession, root: str) -> DataFrame:
