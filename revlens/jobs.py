@@ -100,6 +100,11 @@ def recent_reviews(spark: SparkSession, root: str, n: int = serving.RECENT_SLICE
     return serving.recent_reviews(_facts(spark, root), n)
 
 
+def recent_display(spark: SparkSession, root: str) -> DataFrame:
+    """The recent-review list under the dashboard's column titles."""
+    return serving.recent_display(_facts(spark, root))
+
+
 def recent_label_counts(spark: SparkSession, root: str) -> DataFrame:
     return serving.recent_label_counts(_facts(spark, root))
 
@@ -739,3 +744,9 @@ FROM (SELECT product_id, CAST({_UTC.format('event_ts')} AS DATE) AS day, count(*
              {_SCORE} AS avg_sentiment
       FROM stored_reviews WHERE event_ts IS NOT NULL GROUP BY 1, 2)
 """
+
+RECENT_DISPLAY_SQL = f"""
+SELECT rank, product_name AS "Producto", rating AS "Rating", sentiment_label AS "Sentimiento",
+       sentiment_score AS "Score", country AS "País"
+FROM ({_RECENT})
+"""

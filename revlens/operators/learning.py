@@ -105,7 +105,7 @@ def learn_lexicon_weights(stored: DataFrame, lexicon: DataFrame) -> DataFrame:
     valence and the number of reviews using the word.
     """
     words = lexicon.where((F.col("kind") == "word") & F.col("token").isNotNull()) \
-        .select("token", F.col("valence").cast("double").alias("v0"))
+        .select("token", F.coalesce(F.col("valence").cast("double"), F.lit(0.0)).alias("v0"))
     size = words.count()
     vocab = words.agg(F.sort_array(F.collect_list("token")).alias("a")).scalar()
     docs = stored.where(F.col("rating").between(1, 5)).select(
@@ -119,7 +119,8 @@ def learn_lexicon_weights(stored: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.sum(F.col("cnt") * F.col("v0")).alias("base"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
                         lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    data = rows.select(array_to_vector(dense).alias("features"), (F.col("y") - F.col("base")).alias("label"))
+    data = rows.select(array_to_vector(dense).alias("features"), (F.col("y") - F.col("base")).alias("label")) \
+        .where(F.col("label").isNotNull() & ~F.isnan("label"))
     lr = LinearRegression(regParam=RIDGE, elasticNetParam=0.0, fitIntercept=False, standardization=False,
                           maxIter=50)
     coef = lr.fit(data).coefficients.toArray().tolist()
