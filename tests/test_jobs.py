@@ -1,6 +1,5 @@
 """The enrich and refresh jobs with their writes: append, archive, error log, versions, replays."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

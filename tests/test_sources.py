@@ -1,6 +1,5 @@
 """Round trips through the landing files, the relational store, the archive and versioned tables."""
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
