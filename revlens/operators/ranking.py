@@ -11,6 +11,7 @@ partition) are gathered and broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +19,16 @@ _ROW_BITS = 33  # monotonically_increasing_id = partition index << 33 | row posi
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it back from there."""
+    """Compute ``df`` once into the shared checkpoint folder and read it back from there.
+
+    Without a named shared folder the result is persisted (memory, then disk)
+    instead: still computed once, rebuilt from its lineage if an executor is lost.
+    """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
