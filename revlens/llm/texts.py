@@ -8,12 +8,13 @@ longer text forms a slice of its own.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revlens.shipping import ship_package
@@ -101,11 +102,11 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return start, np.flatnonzero(last) + 1, np.searchsorted(start, at)
 
 
-def map_arrow(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], Iterator[dict]]], schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], Iterator[dict]]], schema: str | StructType) -> DataFrame:
     """Run a per-task function over Arrow batches; it yields columns by name for the given schema."""
     ship_package(df.sparkSession)
-    fields = StructType.fromDDL(schema)
-    kinds = pa.schema([(f.name, _ARROW[f.dataType.simpleString()]) for f in fields])
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    kinds = to_arrow_schema(fields)
 
     def run(batches):
         step = start()
@@ -118,11 +119,6 @@ def map_arrow(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], Iter
     return df.mapInArrow(run, fields)
 
 
-_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary(),
-          "boolean": pa.bool_(), "array<bigint>": pa.list_(pa.int64()), "array<float>": pa.list_(pa.float32()),
-          "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string())}
-
-
 def _column(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
@@ -133,8 +129,14 @@ def _column(values, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind)
 
 
-def keep_columns(df: DataFrame, added: str) -> tuple[list[str], str]:
-    """The columns of ``df`` that stay beside new ones, and the schema of both; a new column replaces one of its name."""
-    new = {f.name.lower() for f in StructType.fromDDL(added)}
-    kept = [f for f in df.schema if f.name.lower() not in new]
-    return [f.name for f in kept], json.dumps([f.name for f in kept])
+def share_of(rows: DataFrame, by: list[str], most: int, key: str) -> DataFrame:
+    """A repeatable sample of about ``most`` rows of each group, chosen by the hash of ``key``.
+
+    Groups are counted first, so the sample's size does not grow with the input.
+    """
+    part = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
+    if not by:
+        total = rows.count()
+        return rows.where(part < most / max(total, 1))
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    return rows.join(sizes, by).where(part < most / F.col("_size")).drop("_size")
