@@ -123,7 +123,7 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
     return np.delete(out & (place + length < at[row + 1]), at[1:] - 1)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same document;
@@ -132,11 +132,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     ``ends`` of the removed runs, ``n_bytes`` and ``n_removed``. A null text counts
     as empty, a null id as smaller than all others. Rows that repeat an id follow
     each other in order of their text's hash; of rows repeated as a whole, one is
-    the first. Other columns are not read.
+    the first. With ``whole_characters``, a character goes only if all its bytes do,
+    so ``kept`` stays valid UTF-8. Other columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text")) \
-        .select("id", F.coalesce("id", F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("tie"), "text")
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63)).alias("doc"), text.alias("text")).select("doc", F.xxhash64("text").alias("tie"), "text")
     key = ["doc", "tie"]
 
     def elect():
@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 yield {"gram": gram, "content": content, "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "run": (start << RUN_BITS) + count}
         return step
 
-    runs = map_arrow(rows.where(F.octet_length("text") >= length).select("doc", "tie", "text"), elect, "gram bigint, content bigint, doc bigint, tie bigint, run bigint")
+    runs = map_arrow(rows.where(F.octet_length("text") >= length), elect, "gram bigint, content bigint, doc bigint, tie bigint, run bigint")
     runs = runs.repartition("gram")  # one exchange serves the count and the lookup
     several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     runs = materialize(runs.join(several, "gram", "left_semi"))
@@ -172,8 +172,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                        "content": pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(picked)])}
         return step
 
-    texts = rows.select(*key, "text")
-    strings = map_arrow(texts.join(open_runs, key), cut_out, "gram bigint, doc bigint, tie bigint, start bigint, content binary") \
+    strings = map_arrow(rows.join(open_runs, key), cut_out, "gram bigint, doc bigint, tie bigint, start bigint, content binary") \
         .repartition("gram").sortWithinPartitions("gram", *key, "start")
 
     def merge():
@@ -225,6 +224,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 gone = np.cumsum(change)[:-1] > 0
                 for k in np.flatnonzero(part.column("again").to_numpy(zero_copy_only=False)):
                     gone[at[k]:at[k + 1]] = at[k + 1] - at[k] >= length
+                if whole_characters and len(data):
+                    first = np.flatnonzero(data & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(first, append=len(data)))
                 left = np.concatenate([[0], np.cumsum(~gone)])[at]
                 edge = np.ones(len(data) + 1, bool)
                 edge[1:-1] = gone[1:] != gone[:-1]
@@ -240,10 +242,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         return step
 
     # rows repeated as a whole share a key; all but one of them repeat that one
-    counted = texts.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key, F.lit(True).alias("several"))
+    counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key, F.lit(True).alias("several"))
     whole = rows.join(spans, key, "left").join(counted, key, "left")
     number = F.when(F.col("several"), F.row_number().over(_same(key))).otherwise(1)
-    out = whole.select("id", "text", "starts", "ends", (number > 1).alias("again"))
+    out = whole.select(F.nullif("doc", F.lit(-2**63)).alias("id"), "text", "starts", "ends", (number > 1).alias("again"))
     return map_arrow(out, remove, "id bigint, kept binary, starts array<bigint>, ends array<bigint>, n_bytes bigint, n_removed bigint").withColumnRenamed("id", id_col)
 
 
