@@ -1,12 +1,12 @@
 """Distributed ranking of a totally ordered DataFrame.
 
 A window without ``partitionBy`` moves every row into one task. Instead the
-input is computed once (checkpointed to the shared folder, which also cuts its
-lineage), range-partitioned on the full sort order and sorted inside each
+input is range-partitioned on the full sort order and sorted inside each
 partition. ``monotonically_increasing_id`` then carries the partition index and
 the row's position inside it; a row's rank is that position plus the row count
-of all earlier partitions. Only the per-partition counts (one row per
-partition) are gathered and broadcast.
+of all earlier partitions. Rows with their places are computed once (checkpointed
+to the shared folder), as a second range partitioning could draw other borders.
+Only the per-partition counts (one row per partition) are gathered and broadcast.
 """
 
 from __future__ import annotations
@@ -34,25 +34,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order)."""
+                partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order).
+
+    ``kind`` is the type of the position; take ``bigint`` where rows may exceed two billion.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = materialize(df)
-    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order) \
-        .withColumn("_mono", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mono"), _ROW_BITS)) \
-        .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1)
-    counts = base.repartitionByRange(n, *order).select(F.spark_partition_id().cast("long").alias("_pid")) \
-        .groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    placed = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_mono", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_pid", F.shiftright(F.col("_mono"), _ROW_BITS))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
         F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
     # one row per partition: bounded by the partition count, safe to broadcast
-    ranked = ranged.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")) \
-        .drop("_pid", "_local", "_off", "_mono")
+    ranked = placed.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
+    return ranked.withColumn(name, (F.col("_off") + local).cast(kind)).drop("_pid", "_off", "_mono")
 
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

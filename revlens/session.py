@@ -25,11 +25,11 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "revlens",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "revlens",
                   checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    ``master`` and ``driver_memory`` are set only when given, so a cluster
+    ``master``, ``shuffle_partitions`` and ``driver_memory`` are set only when given, so a cluster
     submission keeps its own (in local mode the driver heap is all executors' memory).
 
     ``checkpoint_dir`` is applied only when the cluster does not already name
@@ -40,7 +40,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app_na
         builder = builder.master(master)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()

@@ -31,6 +31,9 @@ BODIES = [
     ('{"review_id": "n", "rating": 1e2, "product_id": 1.50}', True,
      {"review_id": "n", "rating": None, "product_id": "1.50"}),
     ('{"review_id": "o", "rating": 99999999999, "extra": 1}', True, {"review_id": "o", "rating": None}),
+    ('{"review_id": "p", "rating": ' + "9" * 5000 + "}", True, {"review_id": "p", "rating": None}),
+    ('{"review_id": "q", "rating": -2147483648, "review_text": "half \\ud83d, whole \\ud83d\\ude00"}', True,
+     {"review_id": "q", "rating": -2147483648, "review_text": "half \ufffd, whole \U0001f600"}),
 ]
 
 
