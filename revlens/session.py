@@ -80,6 +80,6 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/revlens/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from revlens.session import new_work_dir
-
-_shipped: set[str] = set()
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Zip the package into the shared folder once per application and add it to the workers' path.
+    """Zip the package once per application and add it to the workers' path.
 
-    Deployments that already pass the package with ``--py-files`` lose nothing;
-    the call is idempotent per application.
+    The archive stays on the driver's own disk until it exits; Spark serves it to
+    the executors from there, whatever kind of storage the shared folder is on. Deployments that already pass
+    the package with ``--py-files`` lose nothing.
     """
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{new_work_dir(spark, 'pyfiles')}/revlens.zip"
+    folder = tempfile.TemporaryDirectory(prefix="revlens-")
+    target = os.path.join(folder.name, "revlens.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
@@ -30,4 +31,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
-    _shipped.add(app)
+    _shipped[app] = folder
