@@ -30,7 +30,8 @@ BUCKET_BITS = 9
 BUCKETS = 1 << BUCKET_BITS
 BAND = 8
 EMPTY = 0xFFFF
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
+FREQUENT = 2048
 SLACK = 6.0  # standard deviations of the estimate below the threshold that are still checked
 
 
@@ -99,50 +100,85 @@ def chance_agreement(size_a: float, size_b: np.ndarray) -> np.ndarray:
 
 
 def links_within(sets: list[np.ndarray], least: int) -> list[tuple[int, int]]:
-    """Links (by position) that connect just the sets whose similarity chain reaches ``least`` percent."""
-    n = len(sets)
-    root = np.arange(n)
+    """Links (by position) that connect just the sets whose similarity chain reaches ``least`` percent.
+
+    Sets that are alike share one of their few rarest members, so only sets that do are
+    compared. First each is compared with its neighbours under such a member; this
+    connects most groups. Then sets of different groups are compared.
+    """
+    n, low = len(sets), np.int64(0xFFFFFFFF)
     size = np.array([len(s) for s in sets])
     at = np.concatenate([[0], np.cumsum(size)])
     every = np.concatenate(sets)
     signature = registers(every, at)
-    used = signature != EMPTY
-    found = []
-    postings = None
-    for i in range(n - 1):
-        j = np.arange(i + 1, n)
-        j = j[(root[j] != root[i]) & (100 * np.minimum(size[j], size[i]) >= least * np.maximum(size[j], size[i]))]
+    _, member, count = np.unique(every, return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    row = np.repeat(np.arange(n), size)
+    member = np.sort(row << 32 | rank[member]) & low  # of each set, rarest first
+    lead = (np.arange(len(row)) - at[row] <= (size - (least * size + 99) // 100)[row]) & (np.sort(count)[member] > 1)
+    posting = np.sort(member[lead] << 32 | row[lead])
+    word, owner = posting >> 32, posting & low
+    # the most frequent members as bits: they bound what two sets have in common
+    frequent = member - max(len(count) - FREQUENT, 0)
+    place = (row * FREQUENT + frequent)[frequent >= 0]
+    bits = np.zeros(n * FREQUENT // 8, np.uint8)
+    np.add.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+    bits = bits.view(np.uint64).reshape(n, FREQUENT // 64)
+    others = np.bincount(row[(frequent < 0) & (np.sort(count)[member] > 1)], minlength=n)
+    parent, marked, found = np.arange(n), np.zeros(len(count), bool), []
+
+    def top(x: np.ndarray) -> np.ndarray:
+        up = parent[x]
+        while (parent[up] != up).any():
+            up = parent[up]
+        parent[x] = up
+        return up
+
+    def compare(i: int, j: np.ndarray) -> None:
+        mine = top(np.array([i]))[0]
+        j = j[(top(j) != mine) & (100 * np.minimum(size[j], size[i]) >= least * np.maximum(size[j], size[i]))]
+        most = np.bitwise_count(bits[j] & bits[i]).sum(1, dtype=np.int64) + np.minimum(others[i], others[j])
+        j = j[100 * most >= least * (size[i] + size[j] - most)]
         if not len(j):
-            continue
-        either = (used[i] | used[j]).sum(1)
-        agree = ((signature[j] == signature[i]) & used[i]).sum(1) / either
+            return
+        other, level = signature[j], least / 100
+        either = ((signature[i] != EMPTY) | (other != EMPTY)).sum(1)
+        agree = ((other == signature[i]) & (other != EMPTY)).sum(1) / either
         chance = chance_agreement(size[i], size[j])
-        estimate = (agree - chance) / (1 - chance)
-        level = least / 100
-        j = j[estimate >= level - SLACK * np.sqrt(level * (1 - level) / either) - 1 / either]
-        if len(j) > 8:  # many candidates: count common shingles through an index of the block
-            if postings is None:
-                order = np.argsort(every, kind="stable")
-                postings = every[order], np.repeat(np.arange(n), size)[order]
-            low, high = np.searchsorted(postings[0], sets[i]), np.searchsorted(postings[0], sets[i], "right")
-            length = high - low
-            where = np.repeat(low - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-            common = np.bincount(postings[1][where], minlength=n)[j]
-        else:
-            common = np.array([_common(sets[i], sets[k]) for k in j], np.int64)
-        for k in j[100 * common >= least * (size[i] + size[j] - common)].tolist():
-            if root[k] != root[i]:
-                found.append((i, k))
-                root[root == root[k]] = root[i]
+        j = j[(agree - chance) / (1 - chance) >= level - SLACK * np.sqrt(level * (1 - level) / either) - 1 / either]
+        if not len(j):
+            return
+        marked[member[at[i]:at[i + 1]]] = True
+        common = np.array([np.count_nonzero(marked[member[at[k]:at[k + 1]]]) for k in j.tolist()])
+        marked[member[at[i]:at[i + 1]]] = False
+        j = j[100 * common >= least * (size[i] + size[j] - common)]
+        group, one = np.unique(top(j), return_index=True)
+        parent[group] = mine
+        found.extend((i, k) for k in j[one].tolist())
+
+    beside = np.unique((owner[:-1] << 32 | owner[1:])[word[:-1] == word[1:]])
+    first, start = np.unique(beside >> 32, return_index=True)
+    for i, j in zip(first.tolist(), np.split(beside & low, start[1:]), strict=False):
+        compare(i, j)
+    # of a member's owners, those after the run of an owner's own group are still to be compared with it
+    group = top(owner)
+    order = np.lexsort((group, word))
+    word, group, owner = word[order], group[order], owner[order]
+    ends = np.flatnonzero(np.append((word[1:] != word[:-1]) | (group[1:] != group[:-1]), True)) + 1 if len(word) else word
+    last = np.searchsorted(word, word, "right")
+    begin = ends[np.searchsorted(ends, np.arange(len(word)), "right")] if len(word) else word
+    open_ = np.flatnonzero(begin < last)
+    open_ = open_[np.argsort(owner[open_], kind="stable")]
+    first, start = np.unique(owner[open_], return_index=True)
+    for i, e in zip(first.tolist(), np.split(open_, start[1:]), strict=False):
+        shares = np.zeros(n, bool)
+        for a, b in zip(begin[e].tolist(), last[e].tolist(), strict=True):
+            shares[owner[a:b]] = True
+        compare(i, np.flatnonzero(shares))
     return found
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    at = np.searchsorted(b, a)
-    at[at == len(b)] = 0
-    return int((b[at] == a).sum()) if len(b) else 0
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``least`` percent alike.
 
