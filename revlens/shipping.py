@@ -14,9 +14,9 @@ _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 def ship_package(spark: SparkSession) -> None:
     """Zip the package once per application and add it to the workers' path.
 
-    The archive stays on the driver's own disk until it exits; Spark serves it to
-    the executors from there, whatever kind of storage the shared folder is on. Deployments that already pass
-    the package with ``--py-files`` lose nothing.
+    The archive stays on the driver's own disk until it exits, and Spark serves it to
+    the executors from there, whatever kind of storage the shared folder is on.
+    Deployments that already pass the package with ``--py-files`` lose nothing.
     """
     app = spark.sparkContext.applicationId
     if app in _shipped:
