@@ -8,8 +8,7 @@ negators, a contrast word and punctuation emphasis. The lexicon is a table
 All per-token work happens inside one row with higher-order array functions, so
 scoring is a projection: no explode, no shuffle, no Python. The lexicon reaches
 the expression as a hashed table of small maps built on the cluster by a scalar
-subquery, after its size has been checked; a larger lexicon goes through a
-shuffle join instead (``score_with_join``).
+subquery.
 """
 
 from __future__ import annotations
@@ -35,25 +34,22 @@ EDGE_PUNCT = r"^[.,!?]+|[.,!?]+$"   # stripped from token edges unless <= 2 char
 UNIT_EXP = 13
 VALENCE_DIGITS = 4
 
-# A lexicon up to this many tokens is shipped inside the expression as a map.
-MAX_INLINE_LEXICON = 200_000
-
 
 def lexicon_buckets(lexicon: DataFrame, buckets: int) -> Column:
     """Scalar subquery: the lexicon as ``buckets`` small maps token -> struct(valence, kind).
 
     Spark looks up a map key by scanning the map, so one 400-entry map costs 400
     comparisons per token. Hashing the token to a bucket first makes a lookup one
-    array access plus a scan of about one entry. Built once, on the cluster.
+    array access plus a scan of about one entry. Tokens are grouped by bucket on
+    the cluster; the table is put together once from the groups.
     """
-    entries = F.collect_list(F.struct(
-        F.pmod(F.hash(F.col("token")), F.lit(buckets)).alias("b"), F.col("token").alias("k"),
-        F.struct(F.col("valence").cast("double").alias("valence"), F.col("kind").alias("kind")).alias("v")))
-    table = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.map_from_entries(
-        F.transform(F.filter(F.col("_e"), lambda e: e.getField("b") == b),
-                    lambda e: F.struct(e.getField("k"), e.getField("v")))))
-    return (lexicon.where(F.col("token").isNotNull()).agg(entries.alias("_e"))
-            .select(table.alias("lex")).scalar())
+    bucket = F.pmod(F.hash(F.col("token")), F.lit(buckets)).alias("b")
+    entry = F.struct(F.col("token").alias("k"), F.struct(F.col("valence").cast("double").alias("valence"), F.col("kind").alias("kind")).alias("v"))
+    entries = lexicon.where(F.col("token").isNotNull()).select(bucket, entry.alias("e"))
+    every = lexicon.sparkSession.range(buckets).select(F.col("id").cast("int").alias("b"))
+    groups = every.join(entries, "b", "left").groupBy("b").agg(F.collect_list("e").alias("e"))
+    table = F.transform(F.array_sort(F.collect_list(F.struct("b", "e"))), lambda g: F.map_from_entries(g["e"]))
+    return groups.agg(table.alias("lex")).scalar()
 
 
 def bucket_count(size: int) -> int:
@@ -174,42 +170,11 @@ def lexicon_size(lexicon: DataFrame) -> int:
     return lexicon.where(F.col("token").isNotNull()).count()
 
 
-def add_scores(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score",
-               id_cols: list[str] | None = None) -> DataFrame:
-    """Append the compound score of ``text_col`` (already cleaned).
-
-    The lexicon is inlined as a map when its size is within ``MAX_INLINE_LEXICON``;
-    otherwise tokens are joined to it with a shuffle keyed by token, which needs
-    ``id_cols`` identifying each row.
-    """
-    size = lexicon_size(lexicon)
-    if size <= MAX_INLINE_LEXICON:
-        buckets = bucket_count(size)
-        return score_steps(df, text_col, lexicon_buckets(lexicon, buckets), buckets, out_col)
-    if not id_cols:
-        raise ValueError("a lexicon beyond the inline size needs id_cols to rejoin scores")
-    return score_with_join(df, text_col, lexicon, id_cols, out_col)
-
-
-def score_with_join(df: DataFrame, text_col: str, lexicon: DataFrame, id_cols: list[str],
-                    out_col: str = "sentiment_score") -> DataFrame:
-    """Same score for a lexicon too large to inline: explode tokens, shuffle-join, rebuild arrays.
+def add_scores(df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str = "sentiment_score") -> DataFrame:
+    """Append the compound score of ``text_col`` (already cleaned); a null text scores 0.0.
 
-    The tokens of one text are regrouped by row id (a key holding one row), then
-    scored with the same array expression as the inline path.
+    The lexicon is a vocabulary: its size follows the languages covered, not the
+    number of reviews, so it travels with the expression.
     """
-    keyed = df.select(*id_cols, F.coalesce(F.col(text_col), F.lit("")).alias("_t")).dropDuplicates(id_cols)
-    toks = keyed.select(*id_cols, "_t", F.posexplode(F.split("_t", " ")).alias("_pos", "_tok"))
-    toks = toks.withColumn("_tok", normalise_token(F.col("_tok")))
-    lex = lexicon.select(F.col("token").alias("_tok"), valence_units(F.col("valence")).alias("_val"),
-                         F.col("kind").alias("_kind"))
-    joined = toks.join(lex, "_tok", "left")
-    rebuilt = joined.groupBy(*id_cols).agg(
-        F.first("_t").alias("_t"),
-        F.array_sort(F.collect_list(F.struct("_pos", "_kind", "_val"))).alias("_e"))
-    arrays = rebuilt.select(*id_cols, "_t", F.transform(F.col("_e"), lambda e: e.getField("_kind")).alias("_kind"),
-                            F.transform(F.col("_e"), lambda e: e.getField("_val")).alias("_val"))
-    arrays = arrays.withColumn("_contrast", F.array_position(F.col("_kind"), "contrast"))
-    arrays = arrays.withColumn("_vals", token_values(F.col("_kind"), F.col("_val"), F.col("_contrast")))
-    scores = arrays.select(*id_cols, compound(_sum_units(F.col("_vals")), F.col("_t")).alias(out_col))
-    return df.join(scores, id_cols, "left")
+    buckets = bucket_count(lexicon_size(lexicon))
+    return score_steps(df, text_col, lexicon_buckets(lexicon, buckets), buckets, out_col)

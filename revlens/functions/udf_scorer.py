@@ -88,9 +88,7 @@ def scorer_udf(factory: Callable[[], Callable[[str | None], float]]) -> Callable
 
 
 def rule_scorer_factory(lexicon: DataFrame) -> Callable[[], RuleScorer]:
-    """A factory closing over the lexicon as a dict; the lexicon's size is checked first."""
-    if S.lexicon_size(lexicon) > S.MAX_INLINE_LEXICON:
-        raise ValueError("lexicon too large to ship to every task; use the native scorer")
+    """A factory closing over the lexicon (a vocabulary, which does not grow with the reviews) as a dict."""
     entries = {r["token"]: (r["valence"], r["kind"])
                for r in lexicon.where(F.col("token").isNotNull()).select("token", "valence", "kind").collect()}
     return lambda: RuleScorer(entries)

@@ -157,7 +157,7 @@ def parse_event_ts(spark: SparkSession, root: str) -> DataFrame:
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     texts = _raw(spark, root).select("review_text").distinct()
     cleaned = texts.select("review_text", clean(F.col("review_text")).alias("_clean"))
-    scored = add_scores(cleaned, "_clean", tables.lexicon(spark, root), id_cols=["review_text"])
+    scored = add_scores(cleaned, "_clean", tables.lexicon(spark, root))
     return scored.select("review_text", "sentiment_score")
 
 
@@ -174,7 +174,7 @@ def hour_bucket(spark: SparkSession, root: str) -> DataFrame:
 def rescore_history(spark: SparkSession, root: str) -> DataFrame:
     """Rescore every stored text as stored (no second cleaning) and flag label changes."""
     f = _facts(spark, root).select("review_id", "review_text", F.col("sentiment_label").alias("old_label"))
-    scored = add_scores(f, "review_text", tables.lexicon(spark, root), "new_score", id_cols=["review_id"])
+    scored = add_scores(f, "review_text", tables.lexicon(spark, root), "new_score")
     out = scored.withColumn("new_label", label_of(F.col("new_score")))
     return out.select("review_id", "old_label", "new_score", "new_label",
                       (~F.col("old_label").eqNullSafe(F.col("new_label"))).alias("changed"))
@@ -229,7 +229,9 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_batch(spark: SparkSession, root: str, batch: str | None = None, run_time=None) -> DataFrame:
-    """New facts from one batch; without arguments the earliest batch at its landing time."""
+    """New facts from one batch; without arguments the earliest batch at its landing time. An empty name is an error."""
+    if batch == "":
+        raise ValueError("a batch name is required")
     raw = _raw(spark, root)
     name = batch if batch is not None else enrich.first_batch_name(raw)
     rows = raw.where(F.col("batch_file") == (F.lit(name) if isinstance(name, str) else name))

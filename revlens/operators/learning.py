@@ -34,7 +34,7 @@ def training_rows(stored: DataFrame) -> DataFrame:
 
 def with_lexicon_features(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The lexicon's compound score and its label as features next to the words."""
-    scored = add_scores(rows, "text", lexicon, "lex_score", id_cols=[rows.columns[0]])
+    scored = add_scores(rows, "text", lexicon, "lex_score")
     return scored.withColumn("lex_pos", (F.col("lex_score") >= 0.05).cast("double")) \
         .withColumn("lex_neg", (F.col("lex_score") <= -0.05).cast("double"))
 

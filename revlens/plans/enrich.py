@@ -39,7 +39,7 @@ def to_facts(rows: DataFrame, processed_at: Column, extra: list[str] | None = No
 def score_facts(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add sentiment_score and sentiment_label and put the twelve fact columns in order."""
     extra = [c for c in facts.columns if c not in FACT_COLUMNS]
-    scored = add_scores(facts, "review_text", lexicon, "sentiment_score", id_cols=["review_id", *extra[:1]])
+    scored = add_scores(facts, "review_text", lexicon, "sentiment_score")
     scored = scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
     return scored.select(*FACT_COLUMNS, *extra)
 
@@ -170,21 +170,21 @@ def run_batch(spark, landing_root: str, name: str, stored: DataFrame, lexicon: D
     from revlens.sources import error_log
     from revlens.sources.archive import write_archive
     from revlens.sources.jsonl import read_named_batch
+    from revlens.sources.storage import read_if_present
 
     when = F.lit(run_time).cast("timestamp")
     rows = read_named_batch(spark, landing_root, name).withColumn("landed_at", when) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     candidates = batch_candidates(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    if strict:
-        enforce_strict(candidates)
     errors = error_log.enrich_errors(rows).unionByName(error_log.quarantine_errors(candidates))
     error_log.append(spark, errors, log_root, f"enrich-{name}", when)
+    if strict:
+        enforce_strict(candidates)
 
-    try:
-        earlier = spark.read.parquet(facts_root).where(F.col("batch") != name).select("review_id")
-    except Exception:
-        earlier = spark.createDataFrame([], "review_id string")
-    history = stored.select("review_id").unionByName(earlier)
+    earlier = read_if_present(spark, facts_root)
+    history = stored.select("review_id")
+    if earlier is not None:
+        history = history.unionByName(earlier.where(F.col("batch") != name).select("review_id"))
     ok = candidates.where(F.size("violations") == 0).drop("violations", "landed_at")
     facts = score_facts(absent_rows(ok, history), lexicon).select(*FACT_COLUMNS)
     (facts.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

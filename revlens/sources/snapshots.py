@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.sources.storage import read_if_present
+
 
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/_versions")
-    except Exception:
-        return None
+    return read_if_present(spark, f"{root}/_versions")
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.functions.scoring import add_scores, score_with_join
+from revlens.functions.scoring import add_scores
 from revlens.functions.text import clean_text
 from revlens.functions.udf_scorer import RuleScorer
 
@@ -29,11 +29,11 @@ def test_golden_scores(spark, lexicon):
     assert {r.t: r.sentiment_score for r in got} == {t: w for t, w in GOLDEN}
 
 
-def test_join_path_equals_inline_path(spark, lexicon):
-    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(GOLDEN)], "id int, t string")
-    inline = {r.id: r.sentiment_score for r in add_scores(df, "t", lexicon).collect()}
-    joined = {r.id: r.sentiment_score for r in score_with_join(df, "t", lexicon, ["id"]).collect()}
-    assert inline == joined
+def test_large_lexicon_scores_alike_and_null_text_is_neutral(spark, lexicon):
+    more = spark.range(200_000).selectExpr("concat('w', id) AS token", "1.0D AS valence", "'word' AS kind")
+    df = spark.createDataFrame([*GOLDEN, (None, 0.0), ("w199999", 0.25)], "t string, want double")
+    got = add_scores(df, "t", lexicon.unionByName(more)).collect()
+    assert {r.t: r.sentiment_score for r in got} == {r.t: r.want for r in got}
 
 
 def test_native_equals_per_row_scorer_on_all_texts(spark, sf001):

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import enrich
@@ -51,3 +52,18 @@ def test_versions_are_complete(spark):
     snapshots.publish(spark.createDataFrame([(1,)], "x int"), root)
     snapshots.publish(spark.createDataFrame([(2,), (3,)], "x int"), root)
     assert sorted(r.x for r in snapshots.read_latest(spark, root).collect()) == [2, 3]
+
+
+def test_only_a_missing_path_counts_as_no_history(spark, tmp_path):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from revlens.streaming.sinks import latest_version, read_epochs
+    schema = spark.range(0).schema
+    assert latest_version(spark, str(tmp_path / "none")) is None
+    assert read_epochs(spark, str(tmp_path / "none"), schema).count() == 0
+    broken = tmp_path / "table" / "_versions"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("not a Parquet file, made up for this test")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        latest_version(spark, str(tmp_path / "table"))
