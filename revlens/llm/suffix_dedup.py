@@ -147,7 +147,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         return step
 
     runs = map_arrow(rows.where(F.octet_length("text") >= length), elect, "gram bigint, content bigint, doc bigint, tie bigint, run bigint")
-    runs = runs.repartition("gram")  # one exchange serves the count and the lookup
+    # counts are combined before the exchange, and the lookup's own exchange lets a frequent gram be split
     several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     runs = materialize(runs.join(several, "gram", "left_semi"))
 
