@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.texts import map_arrow, prefix_hash, slices, span_hash, utf8
+from revlens.llm.texts import map_arrow, prefix_hash, release, slices, span_hash, utf8, written
 from revlens.operators.ranking import materialize
 
 GRAM = 32
@@ -149,7 +149,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     runs = map_arrow(rows.where(F.octet_length("text") >= length), elect, "gram bigint, content bigint, doc bigint, tie bigint, run bigint")
     # counts are combined before the exchange, and the lookup's own exchange lets a frequent gram be split
     several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    runs = materialize(runs.join(several, "gram", "left_semi"))
+    runs = written(runs.join(several, "gram", "left_semi"))
+    release(docs.sparkSession)
 
     first = runs.groupBy("gram", "content").agg(F.min(F.struct(*key, "run")).alias("first"))
     again = runs.join(first, ["gram", "content"]).where(F.struct(*key, "run") > F.col("first")) \
@@ -210,7 +211,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         step.rest = rest
         return step
 
-    merged = map_arrow(strings, merge, "doc bigint, tie bigint, start bigint, end bigint")
+    merged = materialize(map_arrow(strings, merge, "doc bigint, tie bigint, start bigint, end bigint"))
+    release(docs.sparkSession)
     spans = again.union(merged).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def remove():

@@ -8,15 +8,18 @@ longer text forms a slice of its own.
 
 from __future__ import annotations
 
+import gc
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from revlens.operators.ranking import materialize
 from revlens.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
@@ -129,6 +132,32 @@ def _column(values, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a compressed table in the shared checkpoint folder and read it from there.
+
+    Takes a fraction of the space of a checkpoint, which holds plain rows. Like
+    checkpoints, the table stays until that folder is cleared. Without a named
+    folder the result is persisted.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return materialize(df)
+    path = f"{folder}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of results that nothing refers to any more.
+
+    Spark does so when its driver's JVM collects garbage, which may take longer than a
+    job has disk for. Call it after a result was written and its inputs went out of use.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def share_of(rows: DataFrame, by: list[str], most: int, key: str) -> DataFrame:
     """A repeatable sample of about ``most`` rows of each group, chosen by the hash of ``key``.
 
