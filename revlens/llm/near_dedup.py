@@ -31,6 +31,7 @@ BUCKETS = 1 << BUCKET_BITS
 BAND = 8
 EMPTY = 0xFFFF
 BLOCK_SHINGLES = 2_000_000
+STEP_SHINGLES = 1 << 18
 FREQUENT = 2048
 SLACK = 6.0  # standard deviations of the estimate below the threshold that are still checked
 
@@ -110,22 +111,38 @@ def links_within(sets: list[np.ndarray], least: int) -> list[tuple[int, int]]:
     size = np.array([len(s) for s in sets])
     at = np.concatenate([[0], np.cumsum(size)])
     every = np.concatenate(sets)
-    signature = registers(every, at)
-    _, member, count = np.unique(every, return_inverse=True, return_counts=True)
+    every.sort()
+    opens = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    distinct, count = every[opens], np.diff(opens, append=len(every))
+    del every, opens
     rank = np.empty(len(count), np.int64)
     rank[np.argsort(count, kind="stable")] = np.arange(len(count))
-    row = np.repeat(np.arange(n), size)
-    member = np.sort(row << 32 | rank[member]) & low  # of each set, rarest first
-    lead = (np.arange(len(row)) - at[row] <= (size - (least * size + 99) // 100)[row]) & (np.sort(count)[member] > 1)
-    posting = np.sort(member[lead] << 32 | row[lead])
+    count.sort()
+    # what is known of all sets; worked out for a few sets at a time, so that no step needs room for all members
+    member = np.empty(at[-1], np.int32)  # ranks of each set's members, rarest first
+    signature = np.empty((n, BUCKETS), np.uint16)
+    bits = np.zeros(n * FREQUENT // 8, np.uint8)  # the most frequent members, which bound what two sets have in common
+    others = np.zeros(n, np.int64)
+    postings, a = [], 0
+    while a < n:
+        b = max(a + 1, int(np.searchsorted(at, at[a] + STEP_SHINGLES, "right")) - 1)
+        part = np.concatenate(sets[a:b])
+        signature[a:b] = registers(part, at[a:b + 1] - at[a])
+        row = np.repeat(np.arange(a, b), size[a:b])
+        mine = np.sort(row << 32 | rank[np.searchsorted(distinct, part)]) & low
+        member[at[a]:at[b]] = mine
+        shared = count[mine] > 1
+        lead = (np.arange(at[a], at[b]) - at[row] <= (size - (least * size + 99) // 100)[row]) & shared
+        postings.append(mine[lead] << 32 | row[lead])
+        frequent = mine - max(len(count) - FREQUENT, 0)
+        place = (row * FREQUENT + frequent)[frequent >= 0]
+        np.add.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+        others[a:b] = np.bincount(row[(frequent < 0) & shared] - a, minlength=b - a)
+        a = b
+    del distinct, rank
+    posting = np.sort(np.concatenate(postings))
     word, owner = posting >> 32, posting & low
-    # the most frequent members as bits: they bound what two sets have in common
-    frequent = member - max(len(count) - FREQUENT, 0)
-    place = (row * FREQUENT + frequent)[frequent >= 0]
-    bits = np.zeros(n * FREQUENT // 8, np.uint8)
-    np.add.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
     bits = bits.view(np.uint64).reshape(n, FREQUENT // 64)
-    others = np.bincount(row[(frequent < 0) & (np.sort(count)[member] > 1)], minlength=n)
     parent, marked, found = np.arange(n), np.zeros(len(count), bool), []
 
     def top(x: np.ndarray) -> np.ndarray:
