@@ -8,8 +8,11 @@ earlier in the same one) is removed.
    travel as one run, under that gram's hash. A run whose gram occurs once in the
    corpus repeats nothing.
 2. Runs with equal content are decided by their hashes: all but the first repeat.
-3. The first runs of a gram that has several contents may still share windows. They
-   are merged: each shard of runs has a Burrows-Wheeler transform of its suffixes,
+3. The first runs of a gram that has several contents may still share windows. If a
+   gram has more than ``MOST_CONTENTS`` runs, as one in a license line that many
+   documents hold, their windows elect again among longer grams, in the end the whole window.
+   Longer grams reach beyond the shared line, so such a group spreads over many.
+4. The others are merged: each shard of runs has a Burrows-Wheeler transform of its suffixes,
    and rounds of refinement interleave the shards, one symbol deeper each time,
    without sorting suffixes again. A symbol is a block of ``SYMBOL`` bytes. Places
    where neighbours still share a prefix of ``length`` bytes form the repeated
@@ -18,6 +21,8 @@ earlier in the same one) is removed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,15 +35,17 @@ GRAM = 32
 SYMBOL = 20
 SHARD = 1 << 16
 MERGE_BYTES = 1 << 18
+MOST_CONTENTS = 1 << 11  # runs of one gram that are merged at once
+SPARE = 16  # bytes by which the longer grams are shorter than a window
 RUN_BITS = 10  # a run is (start << RUN_BITS) + number of windows
 _SEGMENT = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def elected_runs(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def elected_runs(data: np.ndarray, at: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Runs of windows with one elected gram: row, start, number of windows, gram hash, content hash."""
     prefix = prefix_hash(data)
-    gram, reach = GRAM, length - GRAM + 1
+    reach = length - gram + 1
     found = []
     for base in range(0, max(len(data) - length + 1, 0), _SEGMENT):
         end = min(len(data), base + _SEGMENT + length - 1)
@@ -123,6 +130,27 @@ def repeated_windows(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
     return np.delete(out & (place + length < at[row + 1]), at[1:] - 1)
 
 
+def run_strings(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The bytes of all ``runs`` of these texts and their offsets; each one's row and start in its text."""
+    data, at = utf8(part.column("text"))
+    run = part.column("runs").flatten().to_numpy()
+    row = np.repeat(np.arange(part.num_rows), part.column("runs").value_lengths().to_numpy())
+    begin = at[row] + (run >> RUN_BITS)
+    size = (run & ((1 << RUN_BITS) - 1)) + length - 1
+    to = np.concatenate([[0], np.cumsum(size)])
+    return data[np.repeat(begin - to[:-1], size) + np.arange(to[-1])], to, row, run >> RUN_BITS
+
+
+def _repeated(runs: DataFrame) -> DataFrame:
+    """The runs whose gram occurs in several, and whether these are too many to be merged (``large``)."""
+    several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    large = several.where(F.col("n") > MOST_CONTENTS).select("gram", F.lit(True).alias("large"))
+    # runs of a large gram need no lookup and are dealt out by their own hash
+    dealt = runs.join(F.broadcast(large), "gram", "left").withColumn("to", F.when(F.col("large"), F.xxhash64("doc", "run")).otherwise(F.col("gram")))
+    known = dealt.join(several.select(F.col("gram").alias("to"), F.lit(True).alias("known")), "to", "left").where("large or known")
+    return written(known.select(*runs.columns, F.coalesce("large", F.lit(False)).alias("large")))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -146,34 +174,49 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 yield {"gram": gram, "content": content, "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "run": (start << RUN_BITS) + count}
         return step
 
-    runs = map_arrow(rows.where(F.octet_length("text") >= length), elect, "gram bigint, content bigint, doc bigint, tie bigint, run bigint")
-    # counts are combined before the exchange, and the lookup's own exchange lets a frequent gram be split
-    several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    runs = written(runs.join(several, "gram", "left_semi"))
+    kind = "gram bigint, content bigint, doc bigint, tie bigint, run bigint"
+    runs = map_arrow(rows.where(F.octet_length("text") >= length), elect, kind)
+    runs = _repeated(runs)
     release(docs.sparkSession)
 
-    first = runs.groupBy("gram", "content").agg(F.min(F.struct(*key, "run")).alias("first"))
-    again = runs.join(first, ["gram", "content"]).where(F.struct(*key, "run") > F.col("first")) \
-        .select(*key, F.shiftright("run", RUN_BITS).alias("start"), (F.shiftright("run", RUN_BITS) + F.col("run").bitwiseAND((1 << RUN_BITS) - 1) + length - 1).alias("end"))
+    def with_text(open_runs):
+        return rows.join(open_runs.groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.collect_list("run").alias("runs")), key)
 
-    mixed = first.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    open_runs = first.join(mixed, "gram").select("gram", "first.*").groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.collect_list("run").alias("runs"))
+    def elect_again(gram):
+        def start():
+            def step(batch):
+                for part in slices(batch, "text", 1 << 19):
+                    data, to, row, begin = run_strings(part, length)
+                    string, start, count, longer, content = elected_runs(data, to, length, gram)
+                    row = pa.array(row[string])
+                    yield {"gram": longer, "content": content, "doc": part.column("doc").take(row), "tie": part.column("tie").take(row), "run": (begin[string] + start << RUN_BITS) + count}
+            return step
+        return start
+
+    again, few = [], []
+    for longer in (max(GRAM, length - SPARE), length, None):
+        first = runs.groupBy("gram", "content", "large").agg(F.min(F.struct(*key, "run")).alias("first"))
+        again.append(runs.join(first.drop("large"), ["gram", "content"]).where(F.struct(*key, "run") > F.col("first"))
+                     .select(*key, F.shiftright("run", RUN_BITS).alias("start"), (F.shiftright("run", RUN_BITS) + F.col("run").bitwiseAND((1 << RUN_BITS) - 1) + length - 1).alias("end")))
+        if longer is None:  # grams are whole windows now and have one content each
+            break
+        small = first.where("not large")
+        mixed = small.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+        few.append(small.join(mixed, "gram").select("gram", "first.*"))
+        if runs.where("large").isEmpty():
+            break
+        runs = _repeated(map_arrow(with_text(first.where("large").select("gram", "first.*")), elect_again(longer), kind))
+        release(docs.sparkSession)
 
     def cut_out():
         def step(batch):
             for part in slices(batch, "text", 1 << 19):
-                data, at = utf8(part.column("text"))
-                run = part.column("runs").flatten().to_numpy()
-                row = np.repeat(np.arange(part.num_rows), part.column("runs").value_lengths().to_numpy())
-                begin = at[row] + (run >> RUN_BITS)
-                size = (run & ((1 << RUN_BITS) - 1)) + length - 1
-                to = np.concatenate([[0], np.cumsum(size)])
-                picked = data[np.repeat(begin - to[:-1], size) + np.arange(to[-1])]
-                yield {"gram": part.column("grams").flatten(), "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "start": run >> RUN_BITS,
-                       "content": pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(picked)])}
+                picked, to, row, begin = run_strings(part, length)
+                yield {"gram": part.column("grams").flatten(), "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "start": begin,
+                       "content": pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(picked)])}
         return step
 
-    strings = map_arrow(rows.join(open_runs, key), cut_out, "gram bigint, doc bigint, tie bigint, start bigint, content binary") \
+    strings = map_arrow(with_text(reduce(DataFrame.union, few)), cut_out, "gram bigint, doc bigint, tie bigint, start bigint, content binary") \
         .repartition("gram").sortWithinPartitions("gram", *key, "start")
 
     def merge():
@@ -213,7 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
 
     merged = materialize(map_arrow(strings, merge, "doc bigint, tie bigint, start bigint, end bigint"))
     release(docs.sparkSession)
-    spans = again.union(merged).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = reduce(DataFrame.union, again).union(merged).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def remove():
         def step(batch):

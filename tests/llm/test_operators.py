@@ -93,6 +93,33 @@ def test_repeated_strings_equal_brute_force(docs):
     assert got == want and any(len(want[k]) < len(t.encode()) for k, t in texts_of(docs).items())
 
 
+def test_a_line_in_many_documents_is_not_merged_at_once(spark, monkeypatch):
+    # made-up texts around a shared line shorter than a window, and around a longer one
+    pick, most = random.Random(8), suffix_dedup.MOST_CONTENTS
+    write = lambda n: "".join(pick.choices("abcdefghijklmnop ", k=n))
+    lines = write(90), write(130)
+    texts = [write(110) + lines[k % 2] + write(110) for k in range(2 * most + 600)]
+    texts += [write(50) + texts[k][40:260] for k in range(0, 40)]
+    seen, want = set(), {}
+    for doc, text in enumerate(texts):
+        gone = np.zeros(len(text), bool)
+        for at in range(len(text) - 99):
+            gone[at:at + 100] |= text[at:at + 100] in seen
+            seen.add(text[at:at + 100])
+        want[doc] = "".join(c for c, g in zip(text, gone, strict=True) if not g)
+    merged, real = [], suffix_dedup.map_arrow
+
+    def watched(df, start, schema):
+        if {"gram", "content"} <= set(df.columns):
+            merged.append(df.groupBy("gram").count().agg(F.max("count")).first()[0])
+        return real(df, start, schema)
+
+    monkeypatch.setattr(suffix_dedup, "map_arrow", watched)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.kept.decode() for r in suffix_dedup.remove_repeats(rows).collect()} == want
+    assert len(merged) == 1 and (merged[0] or 0) <= most
+
+
 def test_secrets_of_known_formats_are_found(spark):
     # made-up credentials in made-up text
     text = 'say Password = "hunter22x" then AKIA' + "Q7" * 9 + " and " + "0a1b" * 7 + " token: abc"
