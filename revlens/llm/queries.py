@@ -36,10 +36,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Text statistics and the verdict of the quality rules for each document."""
+    """Text statistics and the verdict of the quality rules for each document; a fifth of the trusted ones sets the threshold."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    ratios = quality_rules.train(docs, labels.where("quality = 1 and toxic = 0"))
-    return quality_rules.judge(docs, ratios).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    ratios = quality_rules.train(docs, trusted.where(remainder("doc_id", 5) != 0))
+    least = quality_rules.least_ratio(docs.join(trusted.where(remainder("doc_id", 5) == 0), "doc_id", "left_semi"), ratios)
+    return quality_rules.judge(docs, ratios, least).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 
 
 def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:

@@ -186,6 +186,14 @@ def test_text_statistics_equal_brute_force(docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (row.base_failed and row.kept)
 
 
+def test_quality_rules_agree_with_labels(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    known = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 0").select("doc_id", "quality")
+    rows = queries.document_quality_rules(spark, root).where("not base_failed").join(known, "doc_id").select("quality", "kept").collect()
+    assert np.mean([r.kept for r in rows if r.quality == 0]) < 0.05
+    assert np.mean([r.kept for r in rows if r.quality == 1]) > 0.99
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     signed = fingerprints.fingerprint(docs.withColumn("other", F.concat("text", F.lit(" more"))), "text", "a", keep_text=True)
     rows = fingerprints.likeness(fingerprints.fingerprint(signed, "other", "b"), {"near": ("a", "b"), "self": ("a", "a")}).collect()
