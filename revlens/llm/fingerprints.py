@@ -1,10 +1,12 @@
 """Document fingerprints from chains of content words that follow common words.
 
 A signature starts at an anchor, a very common function word, and takes the next
-``CHAIN`` content words (words that are no anchors). Signatures sit in running
-prose, so menus and page furniture leave few. The start of a text is an anchor
-too, which gives every text with a word a fingerprint. The fingerprint is the set
-of signature hashes.
+``CHAIN`` content words (words that are no anchors). Punctuation around a word does
+not count. Signatures sit in running prose, so menus and page furniture leave few.
+The start of a text is an anchor too, which gives every text with a word a
+fingerprint. Where no anchor is among the last ``STRETCH`` words, chains start at one
+in ``ONE_IN`` words, chosen by hash, so that lists, code and other languages are
+covered over their whole length. The fingerprint is the set of signature hashes.
 
 Two fingerprints are compared by Jaccard similarity. Sets are partitioned by their
 size so that only sets of the same or neighbouring partitions can reach the lowest
@@ -14,14 +16,17 @@ similarity of interest; all other pairs are pruned without a comparison.
 from __future__ import annotations
 
 import base64
+import string
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from revlens.llm.texts import LOWER, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words
+from revlens.llm.texts import LOWER, WHITE, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words
 
 CHAIN = 2
+STRETCH = 16
+ONE_IN = 4
 LOWEST = 0.1
 # common function words of English, French, German and Spanish
 ANCHORS = ("a an and are as at be by for from in is it of on or that the this to was with "
@@ -30,26 +35,43 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "al como con del el los las no para por se su una y").split()
 
 
+_MARK = np.zeros(256, bool)
+_MARK[list(string.punctuation.encode())] = True
+
+
 def _anchor_hashes() -> np.ndarray:
     column = pa.array(sorted(set(ANCHORS)))
     data, at = utf8(column)
     return np.sort(span_hash(prefix_hash(data), at[:-1], at[1:]))
 
 
+def _bare(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word without the ASCII punctuation around it; words of nothing else stay."""
+    inner = np.flatnonzero(~(_MARK | WHITE)[data])
+    if not len(inner):
+        return start, end
+    low, high = np.searchsorted(inner, start), np.searchsorted(inner, end) - 1
+    found = low <= high
+    return np.where(found, inner[np.minimum(low, len(inner) - 1)], start), np.where(found, inner[high] + 1, end)
+
+
 def signature_sets(column) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct 32-bit signatures of each text, and the offset of each set."""
     data, at = utf8(column)
     data = LOWER[data]
     start, end, first = words(data, at)
-    value = span_hash(prefix_hash(data), start, end)
+    value = span_hash(prefix_hash(data), *_bare(data, start, end))
     row = np.repeat(np.arange(len(at) - 1), np.diff(first))
     table = _anchor_hashes()
     anchor = table[np.minimum(np.searchsorted(table, value), len(table) - 1)] == value
     content = np.flatnonzero(~anchor)
     begin = np.flatnonzero(np.diff(first) > 0)
-    source = np.concatenate([np.flatnonzero(anchor), first[begin]])  # anchors, and the start of each text with a word
-    owner = np.concatenate([row[anchor], begin])
-    seed = np.concatenate([value[anchor], np.zeros(len(begin), np.uint64)])
+    number = np.arange(len(value))
+    last = np.maximum.accumulate(np.where(anchor, number, -1))
+    starts = anchor | ((last < np.maximum(first[row], number - STRETCH)) & (value % np.uint64(ONE_IN) == 0))
+    source = np.concatenate([np.flatnonzero(starts), first[begin]])  # also the start of each text with a word
+    owner = np.concatenate([row[starts], begin])
+    seed = np.concatenate([value[starts], np.zeros(len(begin), np.uint64)])
     after = np.searchsorted(content, source)
     for _ in range(CHAIN):
         word = content[np.minimum(after, max(len(content) - 1, 0))] if len(content) else after

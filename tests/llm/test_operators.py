@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, exact round trips and held-out labels."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -7,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -205,6 +207,21 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_fingerprints_cover_texts_without_plain_common_words():
+    # made-up texts: one without any common word, one whose common words have symbols stuck to them
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("bcdfghjk", k=7))
+    for common in (lambda: word(), lambda: pick.choice(["the&&&", "THE!!", '"of', "(and)"])):
+        words = [common() if k % 3 == 0 else word() for k in range(600)]
+        tail, head = words[:450] + [word() for _ in range(150)], [word() for _ in range(10)] + words[10:]
+        prints = []
+        for text in (words, tail, head):
+            value, _ = fingerprints.signature_sets(pa.array([" ".join(text)]))
+            prints.append(base64.b64encode(value.astype("<u4").tobytes()).decode())
+        near_tail, near_head = fingerprints.jaccard(pa.array(prints[:1] * 2), pa.array(prints[1:]))
+        assert 0.45 < near_tail < 0.8 and 0.9 < near_head < 1
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     rows = queries.document_languages(spark, sf001).where("held_out").join(known, "doc_id").collect()
