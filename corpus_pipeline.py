@@ -7,12 +7,12 @@ documents with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import near_dedup, packing, quality_model, secret_scan, suffix_dedup
 from revlens.llm.queries import remainder, word_tokenizer
-from revlens.operators.ranking import materialize
+from revlens.operators.ranking import global_rank, materialize
 from revlens.sources.tables import read_table
 
 
@@ -22,19 +22,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_model.score(docs, quality_model.train(docs, labels), name="_score").where("_score >= 0.5").drop("_score")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row's own in the order of ``doc_id``: the id itself if all rows have one of their own."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return global_rank(docs, order, "_row", kind="bigint")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each document id."""
-    kept = near_dedup.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    row = Window.partitionBy("doc_id").orderBy("doc_id")
-    known = docs.join(kept, "doc_id").withColumn("_row", F.row_number().over(row)).where("_row = 1").select(*docs.columns)
-    return known.unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group of near copies; every row is a document, whatever its id."""
+    rows = number_rows(docs)
+    kept = near_dedup.near_duplicates(rows, id_col="_row").where("kept").select("_row")
+    return rows.join(kept, "_row").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of a document that an earlier one holds; what is left stays."""
-    left = suffix_dedup.remove_repeats(docs.where("doc_id is not null"), whole_characters=True).select("doc_id", F.decode("kept", "UTF-8").alias("_text"))
-    cut = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("bigint"))
-    return cut.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = number_rows(docs)
+    left = suffix_dedup.remove_repeats(rows, id_col="_row", whole_characters=True).select("_row", F.decode("kept", "UTF-8").alias("_text"))
+    cut = rows.drop("text", "n_chars").join(left, "_row").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("bigint"))
+    return cut.select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
