@@ -8,9 +8,9 @@ fingerprint. Where no anchor is among the last ``STRETCH`` words, chains start a
 in ``ONE_IN`` words, chosen by hash, so that lists, code and other languages are
 covered over their whole length. The fingerprint is the set of signature hashes.
 
-Two fingerprints are compared by Jaccard similarity. Sets are partitioned by their
-size so that only sets of the same or neighbouring partitions can reach the lowest
-similarity of interest; all other pairs are pruned without a comparison.
+Given pairs of fingerprints are compared by Jaccard similarity. Pairs whose sizes
+keep them below the lowest similarity of interest are not compared. Finding similar
+pairs in a whole table is not part of this module.
 """
 
 from __future__ import annotations
