@@ -5,14 +5,16 @@ choose one of ``BUCKETS`` registers; a register keeps the smallest rest of its
 bucket as a leading-zero count (6 bits) and the mantissa after it (10 bits).
 Documents with the same shingle set count as one from here on.
 
-1. Bands of neighbouring registers are grouping keys. Documents that share a key
-   are linked to the smallest of them: a star per key, never all its pairs.
-2. The connected parts of these stars are neighbourhoods; documents of different
-   neighbourhoods share no band.
-3. Within a neighbourhood, the registers estimate the similarity of two documents,
-   corrected for registers that agree by chance. Pairs that may reach the threshold
-   and are not connected yet are confirmed on their full shingle sets. A large
-   neighbourhood is dealt out as blocks, and tasks compare pairs of blocks.
+1. Bands of neighbouring registers are grouping keys. A small set gets as many bands as
+   shingles may differ between it and a similar one, and one more, so one band at
+   least is the same in both. Sets of all sizes have a few shingles in each band,
+   so few documents share a key by chance.
+2. All documents under a key are compared with each other. Keys with the same smallest
+   document form one group, and a document goes into each of its groups once.
+3. Within a group, the registers estimate the similarity of two documents, corrected
+   for registers that agree by chance. Pairs that may reach the threshold and are not
+   connected yet are confirmed on their full shingle sets. A large group is dealt
+   out as blocks, and tasks compare pairs of blocks.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from revlens.operators.ranking import materialize
 
 BUCKET_BITS = 9
 BUCKETS = 1 << BUCKET_BITS
-BAND = 8
+MOST_BANDS = 64
+SIZE_STEP = 1.5  # sets whose sizes differ by less than this factor have the same bands
 EMPTY = 0xFFFF
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1 << 19
 STEP_SHINGLES = 1 << 18
 FREQUENT = 2048
 SLACK = 6.0  # standard deviations of the estimate below the threshold that are still checked
@@ -66,9 +69,8 @@ def set_sums(value: np.ndarray, at: np.ndarray) -> np.ndarray:
     return total[at[1:]] - total[at[:-1]]
 
 
-def registers(value: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One row of compressed registers for each sorted set of hashes."""
-    out = np.full((len(at) - 1, BUCKETS), EMPTY, np.uint16)
+def filled_registers(value: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compressed registers of sorted sets of hashes that are not empty: set, bucket and content."""
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))
     bucket = (value >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     least = np.ones(len(value), bool)  # sets are sorted, so a bucket's first hash is its smallest
@@ -77,17 +79,52 @@ def registers(value: np.ndarray, at: np.ndarray) -> np.ndarray:
     top = (rest >> np.uint64(11)).astype(np.float64)
     zeros = np.minimum(53 - np.frexp(top)[1], 62).astype(np.uint64)
     mantissa = (rest << zeros << np.uint64(1)) >> np.uint64(54)
-    out[row[least], bucket[least]] = (zeros << np.uint64(10) | mantissa).astype(np.uint16)
+    return row[least], bucket[least], zeros << np.uint64(10) | mantissa
+
+
+def registers(value: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row of compressed registers for each sorted set of hashes."""
+    out = np.full((len(at) - 1, BUCKETS), EMPTY, np.uint16)
+    row, bucket, content = filled_registers(value, at)
+    out[row, bucket] = content
     return out
 
 
-def band_keys(signature: np.ndarray) -> list[np.ndarray]:
-    """Grouping keys of each signature; a band of empty registers has none."""
-    bands = np.ascontiguousarray(signature).reshape(len(signature), BUCKETS // BAND, BAND)
-    halves = bands.view(np.uint64)
-    key = mix(mix(halves[:, :, 0] + np.arange(BUCKETS // BAND, dtype=np.uint64)) ^ halves[:, :, 1])
-    full = (bands != EMPTY).any(2)
-    return [k[f] for k, f in zip(key.view(np.int64), full, strict=True)]
+def size_class(size: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(np.maximum(size, 1)) / np.log(SIZE_STEP) + 1e-9).astype(np.int64)
+
+
+def band_keys(value: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grouping keys of each sorted set of hashes, and the offset of each set's keys.
+
+    Keys belong to a class of sizes, which fixes the number of bands. A set has the keys of
+    its own class and those of the smallest set that can be ``least`` percent alike.
+    Where there are many bands, those with a single filled register have no key.
+    """
+    row, bucket, content = filled_registers(value, at)
+    mixed = mix(content << np.uint64(BUCKET_BITS) | bucket.astype(np.uint64))
+    size = np.diff(at)
+    own, smaller = size_class(size), size_class(-(-size * least // 100))
+    keys, owners = [], []
+    for kind, used in ((own, np.ones(len(size), bool)), (smaller, smaller != own)):
+        used = used[row]
+        place, group = row[used], kind[row[used]]
+        if not len(place):
+            continue
+        differing = (100 - least) / least * SIZE_STEP ** (group + 1)
+        bands = np.minimum(differing + 1, MOST_BANDS).astype(np.int64)
+        band = bucket[used] * bands // BUCKETS
+        opens = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (band[1:] != band[:-1])))
+        name = (group[opens] * MOST_BANDS + band[opens]).astype(np.uint64)
+        key = mix(np.add.reduceat(mixed[used], opens) ^ mix(name + np.uint64(1)))
+        tells = np.diff(opens, append=len(place)) >= np.where(bands[opens] < 8, 1, 2)
+        keys.append(key[tells])
+        owners.append(place[opens][tells])
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(at)))
 
 
 def chance_agreement(size_a: float, size_b: np.ndarray) -> np.ndarray:
@@ -212,8 +249,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: st
         def step(batch):
             for part in slices(batch, "text"):
                 value, at = shingle_sets(part.column("text"), width)
+                key, of = band_keys(value, at, least)
                 yield {"id": part.column("id"), "n_shingles": np.diff(at), "set_a": set_sums(value, at), "set_b": set_sums(mix(value), at),
-                       "bands": pa.array(band_keys(registers(value, at)), pa.list_(pa.int64()))}
+                       "bands": pa.ListArray.from_arrays(pa.array(of.astype(np.int32)), pa.array(key.view(np.int64)))}
         return step
 
     signed = materialize(map_arrow(rows, sign, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"))
@@ -221,17 +259,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: st
     some = signed.where("id is not null and n_shingles > 0")
     # documents with equal sets are one node: the smallest id
     nodes = materialize(some.groupBy(*same).agg(F.min("id").alias("node")))
-    banded = some.join(nodes, same).where("id = node").select("node", F.explode("bands").alias("key"))
-    first = banded.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("key", "a")
-    stars = banded.join(first, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    near = connected_components(stars)
-
-    # full sets of the neighbourhoods' members, dealt out in blocks of bounded size
-    weight = some.select("id", "n_shingles").groupBy("id").agg(F.max("n_shingles").alias("n")).join(near, F.col("id") == F.col("node"))
-    blocks = weight.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    member = near.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    banded = some.join(nodes, same).where("id = node").select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
+    first = banded.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
+    groups = materialize(banded.join(first, "key").select("first", "node", "n").distinct())
+
+    # full sets of the groups' members, dealt out in blocks of bounded size
+    blocks = groups.groupBy("first").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    member = groups.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     member = member.select(F.col("node").alias("id"), F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64(
-        "component", F.least(k, F.col("block")), F.greatest(k, F.col("block"))))).alias("task"))
+        "first", F.least(k, F.col("block")), F.greatest(k, F.col("block"))))).alias("task"))
     tasks = member.groupBy("id").agg(F.collect_set("task").alias("tasks"))
 
     def sets():
