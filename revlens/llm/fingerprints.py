@@ -8,26 +8,28 @@ fingerprint. Where no anchor is among the last ``STRETCH`` words, chains start a
 in ``ONE_IN`` words, chosen by hash, so that lists, code and other languages are
 covered over their whole length. The fingerprint is the set of signature hashes.
 
-Given pairs of fingerprints are compared by Jaccard similarity. Pairs whose sizes
-keep them below the lowest similarity of interest are not compared. Finding similar
-pairs in a whole table is not part of this module.
+Pairs of fingerprints are compared by Jaccard similarity. ``similar_documents`` finds the
+groups of similar ones in a whole table: sets are partitioned by length, and within a
+partition only sets that share one of their rarest signatures are compared.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import string
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revlens.llm.texts import LOWER, WHITE, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words
+from revlens.llm.near_dedup import SIGNED, components_by_key, different_sets, set_identity
+from revlens.llm.texts import LOWER, WHITE, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words, written
 
 CHAIN = 2
 STRETCH = 16
 ONE_IN = 4
-LOWEST = 0.1
 # common function words of English, French, German and Spanish
 ANCHORS = ("a an and are as at be by for from in is it of on or that the this to was with "
            "au avec dans de des du en est et la le les ne pas par pour que qui sur un une "
@@ -82,6 +84,30 @@ def signature_sets(column) -> tuple[np.ndarray, np.ndarray]:
     return (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.searchsorted(key, np.arange(len(at), dtype=np.uint64) << np.uint64(32))
 
 
+def encoded(value: np.ndarray, at: np.ndarray) -> list[str]:
+    """Fingerprints of sets as text: base64 of their sorted 32-bit hashes."""
+    raw, at = value.astype("<u4").tobytes(), (at * 4).tolist()
+    return [base64.b64encode(raw[a:b]).decode() for a, b in zip(at, at[1:])]
+
+
+def jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Similarity of each set of ``a`` to the one at its place in ``b``; two empty sets are alike."""
+    size_a, size_b = np.diff(a[1]), np.diff(b[1])
+    left, right = (np.repeat(np.arange(len(at) - 1, dtype=np.uint64), np.diff(at)) << np.uint64(32) | value for value, at in (a, b))
+    found = right[np.minimum(np.searchsorted(right, left), len(right) - 1)] == left if len(right) else np.zeros(len(left), bool)
+    common = np.bincount((left[found] >> np.uint64(32)).astype(np.int64), minlength=len(size_a))
+    union = size_a + size_b - common
+    return np.where(union == 0, 1.0, common / np.maximum(union, 1))
+
+
+def chosen(sets: tuple[np.ndarray, np.ndarray], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets at the given places."""
+    value, at = sets
+    size = np.diff(at)[places]
+    to = np.concatenate([[0], np.cumsum(size)])
+    return value[np.repeat(at[places] - to[:-1], size) + np.arange(to[-1])], to
+
+
 def fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint", keep_text: bool = False) -> DataFrame:
     """Add ``name``, the fingerprint of each whole text, as base64 of sorted 32-bit hashes.
 
@@ -96,9 +122,7 @@ def fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprin
     def start():
         def step(batch):
             for part in slices(batch, text_col):
-                value, at = signature_sets(part.column(text_col))
-                raw, at = value.astype("<u4").tobytes(), (at * 4).tolist()
-                yield {f.name: part.column(f.name) for f in fields} | {name: [base64.b64encode(raw[a:b]).decode() for a, b in zip(at, at[1:])]}
+                yield {f.name: part.column(f.name) for f in fields} | {name: encoded(*signature_sets(part.column(text_col)))}
         return step
 
     return map_arrow(source, start, schema)
@@ -106,21 +130,7 @@ def fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprin
 
 def _decoded(column) -> tuple[np.ndarray, np.ndarray]:
     raw = [base64.b64decode(x or "") for x in column.to_pylist()]
-    size = np.array([len(r) // 4 for r in raw], np.int64)
-    return np.frombuffer(b"".join(raw), "<u4").astype(np.uint64) | np.repeat(np.arange(len(raw), dtype=np.uint64), size) << np.uint64(32), size
-
-
-def jaccard(a, b, lowest: float = LOWEST) -> np.ndarray:
-    """Similarity of each pair of fingerprints; 0 where their sizes keep it below ``lowest``."""
-    (left, size_a), (right, size_b) = _decoded(a), _decoded(b)
-    part = [np.floor(np.log(np.maximum(s, 1)) / -np.log(lowest)) for s in (size_a, size_b)]
-    near = (np.abs(part[0] - part[1]) <= 1) & (np.minimum(size_a, size_b) >= lowest * np.maximum(size_a, size_b))
-    left = left[near[(left >> np.uint64(32)).astype(np.int64)]]
-    at = np.minimum(np.searchsorted(right, left), max(len(right) - 1, 0))
-    both = left[right[at] == left] if len(right) else left[:0]
-    common = np.bincount((both >> np.uint64(32)).astype(np.int64), minlength=len(size_a))
-    union = size_a + size_b - common
-    return np.where(union == 0, 1.0, np.where(near, common / np.maximum(union, 1), 0.0))
+    return np.frombuffer(b"".join(raw), "<u4").astype(np.uint64), np.cumsum([0, *(len(r) // 4 for r in raw)])
 
 
 def likeness(pairs: DataFrame, compared: dict[str, tuple[str, str]]) -> DataFrame:
@@ -137,7 +147,46 @@ def likeness(pairs: DataFrame, compared: dict[str, tuple[str, str]]) -> DataFram
     def start():
         def step(batch):
             for part in slices(batch, next(iter(compared.values()))[0]):
-                yield {f.name: part.column(f.name) for f in fields} | {name: jaccard(part.column(a), part.column(b)) for name, (a, b) in compared.items()}
+                yield {f.name: part.column(f.name) for f in fields} | {name: jaccard(_decoded(part.column(a)), _decoded(part.column(b))) for name, (a, b) in compared.items()}
         return step
 
     return map_arrow(pairs, start, schema)
+
+
+def similar_documents(docs: DataFrame, least: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group the documents of a whole table whose fingerprints are at least ``least`` percent alike.
+
+    Sets are partitioned by length, so that similar ones are in one partition or in two
+    next to each other. A set that is similar to another shares one of its rarest signatures
+    with it, so only these are looked up; signatures of a single document need no lookup.
+    Returns one row per input row: the id, ``n_signatures``, ``component_id`` (the smallest id
+    reachable) and ``kept`` (whether it is the row's own). Texts without a word are
+    linked with nothing, and a null id stays null. Other columns are not read.
+    """
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+    def sets(column):
+        value, at = signature_sets(column)
+        value = mix(value.astype(np.uint64))
+        for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+            value[a:b].sort()
+        return value, at
+
+    def sign():
+        def step(batch):
+            for part in slices(batch, "text"):
+                value, at = sets(part.column("text"))
+                yield {"id": part.column("id"), **set_identity(value, at), "signatures": pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(value.view(np.int64)))}
+        return step
+
+    signed = written(map_arrow(rows, sign, f"{SIGNED}, signatures array<bigint>"))
+    single = different_sets(signed).select("node", "size", F.explode("signatures").alias("signature"))
+    shared = single.groupBy("signature").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
+    listed = single.join(shared, "signature").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("seen", "signature"))).alias("rarest"))
+    smallest = F.ceil(F.col("size") * least / 100)  # size of the smallest set that can be similar
+    looked_up = F.greatest(F.size("rarest") - smallest + 1, F.lit(0)).cast("int")  # signatures that are not shared come first
+    part = lambda size: F.floor(F.log(size) / math.log(100 / least) + 1e-9)
+    parts = F.array_distinct(F.array(part(F.col("size")), part(smallest)))
+    keyed = listed.select("node", "size", parts.alias("parts"), F.explode(F.slice("rarest", 1, looked_up)).alias("rare"))
+    keyed = keyed.select("node", "size", F.explode("parts").alias("part"), "rare.signature").select("node", "size", F.xxhash64("part", "signature").alias("key"))
+    return components_by_key(rows, signed, keyed, sets, least).select(F.col("id").alias(id_col), F.col("size").alias("n_signatures"), "component_id", "kept")

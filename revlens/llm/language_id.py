@@ -19,6 +19,7 @@ from revlens.llm.texts import map_arrow, mix, share_of
 
 TRAIN_PER_LANGUAGE = 4000  # labelled texts used for each language, about
 LEAST_SEEN = 3
+MOST_GRAMS = 1_000_000  # words and n-grams of all languages that a model holds
 LONGEST_GRAM = 4
 SLICE_CHARS = 1 << 20
 UNKNOWN = "und"
@@ -79,10 +80,10 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Fit the model on about ``TRAIN_PER_LANGUAGE`` labelled texts of each language.
 
     Counting runs on the executors; the driver gets the counts of words and n-grams
-    seen at least ``LEAST_SEEN`` times, whose number the sample bounds.
+    seen at least ``LEAST_SEEN`` times, the ``MOST_GRAMS`` most frequent of them.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang is not null and text is not null")
-    sample = share_of(rows, ["lang"], TRAIN_PER_LANGUAGE, "id")
+    sample = share_of(rows, "lang", TRAIN_PER_LANGUAGE, "id")
 
     def start():
         counts: dict[str, list[Counter]] = {}
@@ -102,7 +103,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         return step
 
     seen = map_arrow(sample.select("text", "lang"), start, "lang string, size int, gram bigint, n bigint")
-    table = seen.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SEEN).toPandas()
+    table = seen.groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SEEN).orderBy(F.desc("n"), "lang", "size", "gram").limit(MOST_GRAMS).toPandas()
     languages = sorted(table["lang"].unique())
     model = {"languages": languages, "tables": []}
     number = {lang: k for k, lang in enumerate(languages)}

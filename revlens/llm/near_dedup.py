@@ -19,14 +19,16 @@ Documents with the same shingle set count as one from here on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.texts import LOWER, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words
-from revlens.operators.ranking import materialize
+from revlens.llm.texts import LOWER, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words, written
 
 BUCKET_BITS = 9
 BUCKETS = 1 << BUCKET_BITS
@@ -233,6 +235,22 @@ def links_within(sets: list[np.ndarray], least: int) -> list[tuple[int, int]]:
     return found
 
 
+def set_identity(value: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+    """Size and two sums of each set of hashes; equal sets have them in common, others do not."""
+    return {"size": np.diff(at), "set_a": set_sums(value, at), "set_b": set_sums(mix(value), at)}
+
+
+SIGNED = "id bigint, size bigint, set_a bigint, set_b bigint"
+_SAME = ["set_a", "set_b"]
+
+
+def different_sets(signed: DataFrame) -> DataFrame:
+    """One row of ``signed`` for each set that is not empty: that with the smallest id, called ``node``."""
+    some = signed.where("id is not null and size > 0")
+    first = some.groupBy(*_SAME).agg(F.min("id").alias("node"))
+    return some.join(first, _SAME).where("id = node").dropDuplicates(["node"]).drop("id")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``least`` percent alike.
 
@@ -244,43 +262,48 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: st
     a null id stays null, in a component of its own. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    sets = partial(shingle_sets, width=width)
 
     def sign():
         def step(batch):
             for part in slices(batch, "text"):
-                value, at = shingle_sets(part.column("text"), width)
+                value, at = sets(part.column("text"))
                 key, of = band_keys(value, at, least)
-                yield {"id": part.column("id"), "n_shingles": np.diff(at), "set_a": set_sums(value, at), "set_b": set_sums(mix(value), at),
-                       "bands": pa.ListArray.from_arrays(pa.array(of.astype(np.int32)), pa.array(key.view(np.int64)))}
+                yield {"id": part.column("id"), **set_identity(value, at), "bands": pa.ListArray.from_arrays(pa.array(of.astype(np.int32)), pa.array(key.view(np.int64)))}
         return step
 
-    signed = materialize(map_arrow(rows, sign, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"))
-    same = ["set_a", "set_b"]
-    some = signed.where("id is not null and n_shingles > 0")
-    # documents with equal sets are one node: the smallest id
-    nodes = materialize(some.groupBy(*same).agg(F.min("id").alias("node")))
-    banded = some.join(nodes, same).where("id = node").select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-    first = banded.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
-    groups = materialize(banded.join(first, "key").select("first", "node", "n").distinct())
+    signed = written(map_arrow(rows, sign, f"{SIGNED}, bands array<bigint>"))
+    keyed = different_sets(signed).select("node", "size", F.explode("bands").alias("key"))
+    return components_by_key(rows, signed, keyed, sets, least).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "kept")
+
+
+def components_by_key(rows: DataFrame, signed: DataFrame, keyed: DataFrame, sets: Callable, least: int) -> DataFrame:
+    """Connect the documents ``rows`` (``id``, ``text``) whose ``sets`` are ``least`` percent alike and share a key.
+
+    ``signed`` holds the identity of each row's set; ``keyed`` the keys of different sets
+    (``node``, ``size``, ``key``). Returns ``id``, ``size``, ``component_id`` and ``kept``.
+    """
+    first = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
+    groups = written(keyed.join(first, "key").select("first", "node", "size").distinct())
 
     # full sets of the groups' members, dealt out in blocks of bounded size
-    blocks = groups.groupBy("first").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = groups.groupBy("first").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     member = groups.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     member = member.select(F.col("node").alias("id"), F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64(
         "first", F.least(k, F.col("block")), F.greatest(k, F.col("block"))))).alias("task"))
     tasks = member.groupBy("id").agg(F.collect_set("task").alias("tasks"))
 
-    def sets():
+    def whole():
         def step(batch):
             for part in slices(batch, "text"):
-                value, at = shingle_sets(part.column("text"), width)
+                value, at = sets(part.column("text"))
                 cuts = (at * 8).astype(np.int32)
                 yield {"id": part.column("id"), "tasks": part.column("tasks"),
-                       "shingles": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(value)])}
+                       "members": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(value)])}
         return step
 
-    full = map_arrow(rows.join(tasks, "id"), sets, "id bigint, tasks array<bigint>, shingles binary")
-    dealt = full.select(F.explode("tasks").alias("task"), "id", "shingles").repartition("task").sortWithinPartitions("task", "id")
+    full = map_arrow(rows.join(tasks, "id"), whole, "id bigint, tasks array<bigint>, members binary")
+    dealt = full.select(F.explode("tasks").alias("task"), "id", "members").repartition("task").sortWithinPartitions("task", "id")
 
     def confirm():
         held: list = []
@@ -293,10 +316,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: st
 
         def step(batch):
             out = []
-            for row in zip(batch.column("task").to_pylist(), batch.column("id").to_pylist(), batch.column("shingles").to_pylist(), strict=True):
-                if held and held[-1][0] != row[0]:
-                    out += solve()
-                held.append(row)
+            for part in slices(batch, "members"):
+                for row in zip(part.column("task").to_pylist(), part.column("id").to_pylist(), part.column("members").to_pylist(), strict=True):
+                    if held and held[-1][0] != row[0]:
+                        out += solve()
+                    held.append(row)
             yield {"a": [a for a, _ in out], "b": [b for _, b in out]}
 
         def rest():
@@ -306,9 +330,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: int = 80, id_col: st
         step.rest = rest
         return step
 
-    links = map_arrow(dealt, confirm, "a bigint, b bigint")
-    found = connected_components(links)
-    groups = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
-    out = signed.select("id", "n_shingles", *same).join(groups, same, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
-    return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))
+    found = connected_components(map_arrow(dealt, confirm, "a bigint, b bigint"))
+    # documents with equal sets are one node: the smallest id
+    nodes = signed.where("id is not null and size > 0").groupBy(*_SAME).agg(F.min("id").alias("node"))
+    groups = nodes.join(found, "node", "left").select(*_SAME, F.coalesce("component", "node").alias("component"))
+    out = signed.select("id", "size", *_SAME).join(groups, _SAME, "left")
+    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
+    return out.select("id", "size", component.alias("component_id"), (F.col("id").isNull() | (F.col("id") == component)).alias("kept"))

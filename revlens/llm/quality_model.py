@@ -113,7 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     are computed on the executors; the driver fits the trees on those few numbers.
     """
     marks = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg((F.avg(label_col) >= 0.5).cast("double").alias("label"))
-    sample = share_of(marks, [], TRAIN_ROWS, "id")
+    sample = share_of(marks, None, TRAIN_ROWS, "id")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(sample), "id")
 
     def start():

@@ -40,7 +40,7 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     trusted = labels.where("quality = 1 and toxic = 0").select("doc_id")
     ratios = quality_rules.train(docs, trusted.where(remainder("doc_id", 5) != 0))
-    least = quality_rules.least_ratio(docs.join(trusted.where(remainder("doc_id", 5) == 0), "doc_id", "left_semi"), ratios)
+    least = quality_rules.least_ratio(docs, trusted.where(remainder("doc_id", 5) == 0), ratios)
     return quality_rules.judge(docs, ratios, least).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 
 

@@ -158,14 +158,15 @@ def release(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def share_of(rows: DataFrame, by: list[str], most: int, key: str) -> DataFrame:
+def share_of(rows: DataFrame, by: str | None, most: int, key: str, groups: int = 1000) -> DataFrame:
     """A repeatable sample of about ``most`` rows of each group, chosen by the hash of ``key``.
 
-    Groups are counted first, so the sample's size does not grow with the input.
+    Groups are counted first, so the sample's size does not grow with the input. Only the
+    ``groups`` largest groups take part; their sizes, one row each, are broadcast.
     """
     part = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
-    if not by:
+    if by is None:
         total = rows.count()
         return rows.where(part < most / max(total, 1))
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
-    return rows.join(sizes, by).where(part < most / F.col("_size")).drop("_size")
+    sizes = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_size")).orderBy(F.desc("_size"), by).limit(groups)
+    return rows.join(F.broadcast(sizes), by).where(part < most / F.col("_size")).drop("_size")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revlens.llm import bpe, chat_format, fingerprints, near_dedup, packing, quality_rules, queries, secret_scan, suffix_dedup
+from revlens.llm.neighbours import map_with_next
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -216,12 +217,35 @@ def test_fingerprints_cover_texts_without_plain_common_words():
         tail, head = words[:450] + [word() for _ in range(150)], [word() for _ in range(10)] + words[10:]
         prints = []
         for text in (words, tail, head):
-            value, _ = fingerprints.signature_sets(pa.array([" ".join(text)]))
-            prints.append(base64.b64encode(value.astype("<u4").tobytes()).decode())
-        near_tail, near_head = fingerprints.jaccard(pa.array(prints[:1] * 2), pa.array(prints[1:]))
+            prints.append(fingerprints.signature_sets(pa.array([" ".join(text)])))
+        near_tail, near_head = (fingerprints.jaccard(prints[0], other)[0] for other in prints[1:])
         assert 0.45 < near_tail < 0.8 and 0.9 < near_head < 1
 
 
+def test_similar_fingerprints_equal_brute_force(docs):
+    prints = {r.doc_id: set(np.frombuffer(base64.b64decode(r.fingerprint), "<u4").tolist()) for r in fingerprints.fingerprint(docs).collect()}
+    found = {r.doc_id: r for r in fingerprints.similar_documents(docs, 70).collect()}
+    root = {doc: doc for doc in prints}
+    for a in sorted(prints):
+        for b in sorted(prints):
+            if a < b and prints[a] and 100 * len(prints[a] & prints[b]) >= 70 * len(prints[a] | prints[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if v == high else v for k, v in root.items()}
+    assert {doc: r.component_id for doc, r in found.items()} == root and len(set(root.values())) < len(root) - 3
+    assert all(r.n_signatures == len(prints[doc]) and r.kept == (root[doc] == doc) for doc, r in found.items())
+
+
+def test_next_documents_equal_brute_force(docs):
+    def compare(texts, places):
+        whole = texts.to_pylist()
+        return {"own": [whole[k] for k in places], "after": [whole[k + 1] for k in places]}
+
+    for table in (docs, docs.where("doc_id = 7"), docs.where("doc_id < 0")):
+        rows = map_with_next(table, compare, "own string, after string").collect()
+        texts = sorted(texts_of(table).items())
+        assert sorted((r.doc_id, r.own, r.after) for r in rows) == [(doc, text, texts[(k + 1) % len(texts)][1]) for k, (doc, text) in enumerate(texts)]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     rows = queries.document_languages(spark, sf001).where("held_out").join(known, "doc_id").collect()
