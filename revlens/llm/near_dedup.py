@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.texts import LOWER, map_arrow, mix, prefix_hash, slices, span_hash, utf8, words, written
+from revlens.llm.texts import LOWER, filter_place, key_filter, map_arrow, may_hold, mix, prefix_hash, slices, span_hash, utf8, words, written
 
 BUCKET_BITS = 9
 BUCKETS = 1 << BUCKET_BITS
@@ -293,16 +293,17 @@ def components_by_key(rows: DataFrame, signed: DataFrame, keyed: DataFrame, sets
         "first", F.least(k, F.col("block")), F.greatest(k, F.col("block"))))).alias("task"))
     tasks = member.groupBy("id").agg(F.collect_set("task").alias("tasks"))
 
+    grouped = rows.sparkSession.sparkContext.broadcast(key_filter(groups.select(F.col("node").alias("id")), "id"))
+
     def whole():
         def step(batch):
-            for part in slices(batch, "text"):
+            for part in slices(batch.filter(pa.array(may_hold(grouped.value, batch.column("place").to_numpy()))), "text"):
                 value, at = sets(part.column("text"))
                 cuts = (at * 8).astype(np.int32)
-                yield {"id": part.column("id"), "tasks": part.column("tasks"),
-                       "members": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(value)])}
+                yield {"id": part.column("id"), "members": pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(value)])}
         return step
 
-    full = map_arrow(rows.join(tasks, "id"), whole, "id bigint, tasks array<bigint>, members binary")
+    full = map_arrow(rows.select("id", "text", filter_place("id").alias("place")), whole, "id bigint, members binary").join(tasks, "id")
     dealt = full.select(F.explode("tasks").alias("task"), "id", "members").repartition("task").sortWithinPartitions("task", "id")
 
     def confirm():

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from revlens.operators.ranking import materialize
 from revlens.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
+FILTER_BITS = 1 << 26
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -158,6 +159,29 @@ def release(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def filter_place(key: str) -> Column:
+    """The place of a key in a filter made by ``key_filter``."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+
+
+def key_filter(rows: DataFrame, key: str) -> np.ndarray:
+    """A bit array of fixed size that tells which keys ``rows`` surely lacks.
+
+    Tasks use it to leave out most texts before these are shuffled to a join with ``rows``.
+    """
+    place = rows.select((filter_place(key) + 1).alias("place"))
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts:
+        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def may_hold(keys: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether the keys at these places may be among those of a filter."""
+    return (keys[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def share_of(rows: DataFrame, by: str | None, most: int, key: str, groups: int = 1000) -> DataFrame:
     """A repeatable sample of about ``most`` rows of each group, chosen by the hash of ``key``.
 
