@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, language_id, near_dedup, packing, quality_model, quality_rules, secret_scan, suffix_dedup
+from revlens.llm import bpe, fill_in_middle, filter_audit, language_id, main_text, near_dedup, packing, quality_model, quality_rules, secret_scan, suffix_dedup
 from revlens.sources.tables import read_table
 
 
@@ -78,3 +78,20 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     model = quality_model.train(docs, labels.where(remainder("doc_id", 3) != 1))
     return quality_model.score(docs.select("doc_id", "text"), model).select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all orders in which they could run."""
+    return filter_audit.audit(filter_audit.failure_masks(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """A fill-in-the-middle example of each document in digest form, and the digest of the text read back from it."""
+    out = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
