@@ -17,13 +17,20 @@ from revlens.functions.text import clean_text as clean
 from revlens.functions.timestamps import hour_bucket as hour_of, parse_event_ts as parse_ts
 from revlens.operators import aggregates as agg
 from revlens.operators import diagnostics as diag
-from revlens.operators import serving
+from revlens.operators import fairness, recommend, serving, wording
 from revlens.operators.dedup import dedup_reviews as dedup
+from revlens.operators.aggregates import product_storage_rows
 from revlens.operators.quality import apply_defaults as defaults
+from revlens.operators.ranking import materialize
 from revlens.operators.validate import validate_raw_rows as validate
-from revlens.plans import enrich, refresh
-from revlens.session import prepare_session
-from revlens.sources import tables
+from revlens.plans import enrich, queue, refresh, rescore
+from revlens.schemas import ERROR_LOG_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RAW_FIELDS
+from revlens.session import new_work_dir, prepare_session
+from revlens.sources import error_log as errors
+from revlens.sources import jsonl, snapshots, tables
+from revlens.sources.archive import archive_frame, write_archive_frame
+from revlens.sources.messages import decode
+from revlens.sources.storage import read_if_present
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -180,6 +187,34 @@ def rescore_history(spark: SparkSession, root: str) -> DataFrame:
                       (~F.col("old_label").eqNullSafe(F.col("new_label"))).alias("changed"))
 
 
+def apply_new_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all facts rescored with the current lexicon, refresh the aggregates, and report each product's change."""
+    return rescore.sentiment_moves(rescore.apply_lexicon(_facts(spark, root), tables.lexicon(spark, root), new_work_dir(spark, "rescored")))
+
+
+def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return wording.lexicon_coverage(_facts(spark, root), tables.read_table(spark, root, "review_languages"), tables.lexicon(spark, root))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return wording.complaint_words(_facts(spark, root))
+
+
+def liked_together(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.liked_together(_facts(spark, root))
+
+
+def fair_product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return fairness.fair_ratings(_facts(spark, root))
+
+
+def queue_to_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Land, enrich and aggregate all queued messages; returns the product aggregate."""
+    prepare_session(spark)
+    job = queue.QueueJob(spark, new_work_dir(spark, "queue"), _facts(spark, root), tables.lexicon(spark, root))
+    return job.run(tables.review_messages(spark, root)).drop("last_updated")
+
+
 # --- raw batches ----------------------------------------------------------------------
 
 def validate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -229,15 +264,20 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_batch(spark: SparkSession, root: str, batch: str | None = None, run_time=None) -> DataFrame:
-    """New facts from one batch; without arguments the earliest batch at its landing time. An empty name is an error."""
+    """Land one batch, apply it with all its writes, and return the facts that it added.
+
+    Without arguments this is the earliest batch, at its landing time. An empty name is an error.
+    """
     if batch == "":
         raise ValueError("a batch name is required")
     raw = _raw(spark, root)
-    name = batch if batch is not None else enrich.first_batch_name(raw)
-    rows = raw.where(F.col("batch_file") == (F.lit(name) if isinstance(name, str) else name))
-    when = F.lit(run_time).cast("timestamp") if run_time is not None else \
-        rows.agg(F.min("landed_at")).scalar()
-    return enrich.enrich_batch(rows, _facts(spark, root), tables.lexicon(spark, root), when)
+    name = batch if batch is not None else raw.agg(F.min_by("batch_file", F.struct("landed_at", "batch_file"))).first()[0]
+    rows = raw.where(F.col("batch_file") == name)
+    when = run_time if run_time is not None else rows.agg(F.min("landed_at")).first()[0]
+    work = new_work_dir(spark, "enrich-batch")
+    jsonl.write_jsonl_batches(jsonl.encode_jsonl(rows), f"{work}/landing")
+    enrich.run_batch(spark, f"{work}/landing", name, _facts(spark, root), tables.lexicon(spark, root), f"{work}/facts", f"{work}/archive", f"{work}/errors", when)
+    return (read_if_present(spark, f"{work}/facts", FACT_SCHEMA) or spark.createDataFrame([], FACT_SCHEMA)).select(*FACT_COLUMNS)
 
 
 def enrich_all_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -245,22 +285,27 @@ def enrich_all_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.insert_if_absent_all(_raw(spark, root), _facts(spark, root), tables.lexicon(spark, root))
+    """Append the new facts of all raw rows to the fact table; stored rows are not written again."""
+    stored, added = _facts(spark, root), f"{new_work_dir(spark, 'facts')}/added"
+    enrich.new_facts(_raw(spark, root), stored, tables.lexicon(spark, root)).write.parquet(added)
+    return enrich.stored_facts(stored).unionByName(spark.read.schema(FACT_SCHEMA).parquet(added))
 
 
 def archive_batches(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.functions.display import archive_key
-    rows = enrich.archive_rows(_raw(spark, root), tables.lexicon(spark, root))
-    return rows.select(archive_key(F.col("processed_at"), F.col("batch_file")).alias("archive_path"),
-                       "review_id", "product_id", "product_name", "category", "user_id", "rating",
-                       F.col("review_text").alias("review_text_clean"), "country", "event_ts",
-                       "sentiment_score", "sentiment_label", "processed_at")
+    """Write the dated archive of all batches and return what it holds."""
+    archive = f"{new_work_dir(spark, 'archive')}/batches"
+    rows = archive_frame(enrich.archive_rows(_raw(spark, root), tables.lexicon(spark, root)))
+    write_archive_frame(rows, archive)
+    return spark.read.schema(rows.schema).parquet(archive).drop("year", "month", "day", "batch")
 
 
 # --- refresh and merges -----------------------------------------------------------------
 
 def refresh_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.merged_product_summary(_facts(spark, root), tables.product_summary(spark, root))
+    """Publish all three aggregates as new versions and return the merged product summary."""
+    work, products = new_work_dir(spark, "refresh"), tables.product_summary(spark, root)
+    refresh.run_refresh(_facts(spark, root), work, products, tables.country_summary(spark, root), f"{work}/errors")
+    return snapshots.read_latest_or(spark, f"{work}/agg_by_product", product_storage_rows(products))
 
 
 def upsert_product_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -268,11 +313,19 @@ def upsert_product_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_country_summary(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.merged_country_summary(_facts(spark, root), tables.country_summary(spark, root))
+    """Publish the merged country summary as a new version, log the group that it cannot hold, and return it."""
+    facts, work = _facts(spark, root), new_work_dir(spark, "countries")
+    snapshots.publish(refresh.merged_country_summary(facts, tables.country_summary(spark, root)), f"{work}/agg_by_country")
+    refresh.log_rejects(refresh.country_rejects(facts), f"{work}/errors", "countries")
+    return snapshots.read_latest(spark, f"{work}/agg_by_country")
 
 
 def replace_timeseries(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.timeseries_table(_facts(spark, root))
+    """Publish the hourly series as a complete new version, log the groups that it cannot hold, and return it."""
+    facts, work = _facts(spark, root), new_work_dir(spark, "series")
+    snapshots.publish(refresh.timeseries_table(facts), f"{work}/agg_timeseries")
+    refresh.log_rejects(refresh.timeseries_rejects(facts), f"{work}/errors", "series")
+    return snapshots.read_latest(spark, f"{work}/agg_timeseries")
 
 
 def apply_defaults(spark: SparkSession, root: str, run_time: str = "2026-05-01 00:00:00") -> DataFrame:
@@ -647,8 +700,11 @@ FROM ({DASHBOARD_OVERVIEW_SQL})
 # --- messages, landing and stores -----------------------------------------------------------
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
-    from revlens.sources.messages import decode_messages as decode_msgs
-    return decode_msgs(tables.review_messages(spark, root))
+    """Typed rows of the accepted messages; rejected bodies go to the error log with their reasons."""
+    prepare_session(spark)
+    decoded = materialize(decode(tables.review_messages(spark, root)))
+    errors.append(spark, errors.rejected_deliveries(decoded), f"{new_work_dir(spark, 'decode')}/errors", "decode", F.current_timestamp())
+    return decoded.where("accepted").select("delivery_tag", *RAW_FIELDS)
 
 
 def encode_jsonl(spark: SparkSession, root: str) -> DataFrame:
@@ -663,18 +719,23 @@ def micro_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_message_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted deliveries with their landed batch, line number and body (what the landing job writes)."""
-    from revlens.plans.landing import landed_lines
+    """Land all accepted messages as batch files, log the others, and return each delivery's batch, line and body."""
+    from revlens.plans.landing import landed_lines, write_batches
     prepare_session(spark)
-    return landed_lines(tables.review_messages(spark, root)).select("delivery_tag", "batch_file", "line_no", "record")
+    messages, work = tables.review_messages(spark, root), new_work_dir(spark, "landing")
+    lines = materialize(landed_lines(messages))
+    write_batches(lines, f"{work}/files")
+    errors.append(spark, errors.ingest_errors(messages), f"{work}/errors", "landing", F.current_timestamp())
+    return lines.select("delivery_tag", "batch_file", "line_no", "record")
 
 
 def error_log(spark: SparkSession, root: str, run_id: str = "manual", failed_at: str = "2026-05-01 00:00:00") -> DataFrame:
-    """Entries the ingest and enrich pipelines log for rejected deliveries and rejected raw rows."""
-    from revlens.sources import error_log as log
+    """Log what the ingest and enrich pipelines reject, and return the log."""
     prepare_session(spark)
-    errors = log.ingest_errors(tables.review_messages(spark, root)).unionByName(log.enrich_errors(_raw(spark, root)))
-    return log.log_entries(errors, run_id, F.lit(failed_at))
+    log = f"{new_work_dir(spark, 'errors')}/log"
+    for rejected in (errors.ingest_errors(tables.review_messages(spark, root)), errors.enrich_errors(_raw(spark, root))):
+        errors.append(spark, rejected, log, run_id, F.lit(failed_at))
+    return spark.read.schema(ERROR_LOG_SCHEMA).parquet(log)
 
 
 def write_facts_table(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
@@ -710,7 +771,6 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def train_sentiment_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit the rating-supervised text classifier on stored reviews, save it, and label the landed reviews."""
     from revlens.operators import learning
-    from revlens.session import new_work_dir
     lexicon = tables.lexicon(spark, root)
     model = learning.fit_classifier(_facts(spark, root), lexicon)
     learning.save_model(model, model_path or f"{new_work_dir(spark, 'models')}/sentiment_classifier")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.labels import sentiment_label
 from revlens.functions.scoring import add_scores
@@ -23,7 +24,7 @@ from revlens.operators.dedup import dedup_reviews, dedup_within_batch, first_by,
 from revlens.operators.merge import absent_rows
 from revlens.operators.quality import constraint_violations
 from revlens.operators.validate import rejection_reasons
-from revlens.schemas import FACT_COLUMNS, RAW_FIELDS
+from revlens.schemas import FACT_COLUMNS, FACT_SCHEMA, RAW_FIELDS
 
 
 def to_facts(rows: DataFrame, processed_at: Column, extra: list[str] | None = None) -> DataFrame:
@@ -95,13 +96,13 @@ def archive_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_facts(facts, lexicon)
 
 
-def insert_if_absent_all(raw: DataFrame, stored: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Stored facts plus the globally deduplicated, scored raw rows whose id is not stored."""
+def new_facts(raw: DataFrame, stored: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The globally deduplicated, scored raw rows whose id is not stored."""
     dedup = with_event_ts(dedup_reviews(raw).join(
         raw.select("batch_file", "landed_at").dropDuplicates(["batch_file"]), "batch_file"))
     facts = to_facts(dedup, F.col("landed_at"))
     fresh = facts.join(stored.select("review_id"), "review_id", "left_anti")
-    return stored_facts(stored).unionByName(score_facts(fresh, lexicon).select(*FACT_COLUMNS))
+    return score_facts(fresh, lexicon).select(*FACT_COLUMNS)
 
 
 def check_all_constraints(raw: DataFrame) -> DataFrame:
@@ -181,7 +182,8 @@ def run_batch(spark, landing_root: str, name: str, stored: DataFrame, lexicon: D
     if strict:
         enforce_strict(candidates)
 
-    earlier = read_if_present(spark, facts_root)
+    facts_schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    earlier = read_if_present(spark, facts_root, facts_schema)
     history = stored.select("review_id")
     if earlier is not None:
         history = history.unionByName(earlier.where(F.col("batch") != name).select("review_id"))
@@ -194,7 +196,8 @@ def run_batch(spark, landing_root: str, name: str, stored: DataFrame, lexicon: D
     valid = F.size(rejection_reasons(F.col("review_id"), F.col("rating"))) == 0
     counts = rows.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(valid).alias("rows_valid"),
                       F.count_distinct(F.when(valid, F.col("review_id"))).alias("rows_unique")).first().asDict()
-    counts["rows_inserted"] = spark.read.parquet(facts_root).where(F.col("batch") == name).count()
+    written = read_if_present(spark, facts_root, facts_schema)
+    counts["rows_inserted"] = 0 if written is None else written.where(F.col("batch") == name).count()
     rows.unpersist()
     candidates.unpersist()
     return counts

@@ -11,6 +11,7 @@ from revlens.operators.aggregates import (
 from revlens.operators.dedup import first_by
 from revlens.operators.merge import upsert_all, upsert_columns
 from revlens.functions.rounding import rounded_mean
+from revlens.sources import error_log, snapshots
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "total_reviews", "avg_rating", "avg_sentiment",
                    "positivos", "neutros", "negativos", "last_updated"]
@@ -84,6 +85,11 @@ def country_rejects(facts: DataFrame) -> DataFrame:
         F.concat(F.lit("null_group: country=null rows="), F.col("total_reviews").cast("string")).alias("error_message"))
 
 
+def log_rejects(rejects: DataFrame, log_root: str, run_id: str) -> None:
+    """Append groups that a stored table cannot hold to the error log."""
+    error_log.append(rejects.sparkSession, rejects.select(F.lit("refresh").alias("pipeline_name"), "error_message"), log_root, run_id, F.current_timestamp())
+
+
 # --- the job with its writes ------------------------------------------------------------
 
 def run_refresh(facts: DataFrame, store_root: str, product_summary: DataFrame, country_summary: DataFrame,
@@ -95,15 +101,12 @@ def run_refresh(facts: DataFrame, store_root: str, product_summary: DataFrame, c
     error log; the country and product summaries are upserted into new versions
     starting from their latest published version (or the given tables).
     """
-    from revlens.sources import error_log, snapshots
-
     spark = facts.sparkSession
     if facts.isEmpty():
         return False
     snapshots.publish(timeseries_table(facts), f"{store_root}/agg_timeseries")
     rejects = timeseries_rejects(facts).unionByName(country_rejects(facts))
-    error_log.append(spark, rejects.select(F.lit("refresh").alias("pipeline_name"), "error_message"),
-                     log_root, run_id, F.current_timestamp())
+    log_rejects(rejects, log_root, run_id)
     countries = snapshots.read_latest_or(spark, f"{store_root}/agg_by_country", country_summary)
     snapshots.publish(merged_country_summary(facts, countries), f"{store_root}/agg_by_country")
     products = snapshots.read_latest_or(spark, f"{store_root}/agg_by_product", product_summary)

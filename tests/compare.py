@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_reviews", "stored_reviews", "review_messages", "lexicon", "product_summary", "country_summary"]
+TABLES = ["raw_reviews", "stored_reviews", "review_messages", "lexicon", "product_summary", "country_summary", "review_languages"]
 
 
 def data_root(sf: str) -> str:
