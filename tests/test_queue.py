@@ -60,6 +60,7 @@ def test_queue_job_goes_on_after_every_stop(spark, tables):
     assert rows(job.run(messages)) == want
     assert rows(job.run(messages.union(messages))) == want  # a replay of the whole queue
     facts = job.read_all("enrich", "facts", FACT_SCHEMA)
+    assert facts.where("review_id = 'r3'").first().rating == 4  # its first delivery
     assert rows(agg_by_product(stored.unionByName(facts))) == want
     errors = [r.error_message for row in job.recorded("land") for r in spark.read.parquet(f"{row.folder}/errors").collect()]
     assert len(errors) == 3
