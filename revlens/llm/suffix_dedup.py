@@ -9,9 +9,10 @@ earlier in the same one) is removed.
    corpus repeats nothing.
 2. Runs with equal content are decided by their hashes: all but the first repeat.
 3. The first runs of a gram that has several contents may still share windows. If a
-   gram has more than ``MOST_CONTENTS`` runs, as one in a license line that many
-   documents hold, their windows elect again among longer grams, in the end the whole window.
-   Longer grams reach beyond the shared line, so such a group spreads over many.
+   gram has more than ``MOST_CONTENTS`` runs, as one in a license line that many documents
+   hold, each is split by where the gram lies in its windows, and the parts go under longer strings.
+   Longer strings reach beyond the shared line, so such a group spreads over many. Parts
+   are halved until a group is small, in the end down to single windows.
 4. The others are merged: each shard of runs has a Burrows-Wheeler transform of its suffixes,
    and rounds of refinement interleave the shards, one symbol deeper each time,
    without sorting suffixes again. A symbol is a block of ``SYMBOL`` bytes. Places
@@ -36,14 +37,19 @@ SYMBOL = 20
 SHARD = 1 << 16
 MERGE_BYTES = 1 << 18
 MOST_CONTENTS = 1 << 11  # runs of one gram that are merged at once
-SPARE = 16  # bytes by which the longer grams are shorter than a window
-RUN_BITS = 10  # a run is (start << RUN_BITS) + number of windows
+COUNT_BITS = 10
+RUN_BITS = 2 * COUNT_BITS  # a run is its start, the place of its gram in its first window, and its number of windows
+COUNT = (1 << COUNT_BITS) - 1
 _SEGMENT = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 
 
+def packed(start: np.ndarray, place: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return start << RUN_BITS | place << COUNT_BITS | count
+
+
 def elected_runs(data: np.ndarray, at: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one elected gram: row, start, number of windows, gram hash, content hash."""
+    """Runs of windows with one elected gram: row, packed run, gram hash, content hash."""
     prefix = prefix_hash(data)
     reach = length - gram + 1
     found = []
@@ -69,8 +75,36 @@ def elected_runs(data: np.ndarray, at: np.ndarray, length: int, gram: int = GRAM
         closes = whole.copy()
         closes[:-1] &= opens[1:] | ~whole[1:]
         last = np.flatnonzero(closes)
-        found.append((row[first], start[first] - at[row[first]], last - first + 1, value[chosen[first]], span_hash(prefix, start[first], start[last] + length)))
-    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 5
+        run = packed(start[first] - at[row[first]], base + chosen[first] - start[first], last - first + 1)
+        found.append((row[first], run, value[chosen[first]], span_hash(prefix, start[first], start[last] + length)))
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, np.int64),) * 4
+
+
+def split_sizes(length: int) -> list[int]:
+    """Most windows in a part of a run, each time that runs are split."""
+    sizes = [max((length - GRAM) // 4, 1)]
+    while sizes[-1] > 1:
+        sizes.append((sizes[-1] + 1) // 2)
+    return sizes
+
+
+def split_runs(data: np.ndarray, to: np.ndarray, run: np.ndarray, length: int, most: int) -> tuple[np.ndarray, ...]:
+    """Parts of at most ``most`` windows of runs whose strings are given.
+
+    Windows with the gram at a similar place form a part; all of them hold one string of ``length - most + 1``
+    bytes, which is the part's new gram. Returns for each part its run, the packed part, gram hash, content hash,
+    and where its own string begins and ends.
+    """
+    place, count = run >> COUNT_BITS & COUNT, run & COUNT
+    high, low = place // most, (place - count + 1) // most
+    parts = high - low + 1
+    of = np.repeat(np.arange(len(run)), parts)
+    group = (high[of] - np.arange(len(of)) + (np.cumsum(parts) - parts)[of]) * most
+    gram = place[of] - group
+    first, last = np.maximum(gram - most + 1, 0), np.minimum(gram, count[of] - 1)
+    begin, end, prefix = to[of] + first, to[of] + last + length, prefix_hash(data)
+    part = packed((run[of] >> RUN_BITS) + first, gram - first, last - first + 1)
+    return of, part, span_hash(prefix, to[of] + gram, to[of] + gram + length - most + 1), span_hash(prefix, begin, end), begin, end
 
 
 def shard_transform(code: np.ndarray, shard: np.ndarray, depth: int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +170,7 @@ def run_strings(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
     run = part.column("runs").flatten().to_numpy()
     row = np.repeat(np.arange(part.num_rows), part.column("runs").value_lengths().to_numpy())
     begin = at[row] + (run >> RUN_BITS)
-    size = (run & ((1 << RUN_BITS) - 1)) + length - 1
+    size = (run & COUNT) + length - 1
     to = np.concatenate([[0], np.cumsum(size)])
     return data[np.repeat(begin - to[:-1], size) + np.arange(to[-1])], to, row, run >> RUN_BITS
 
@@ -144,11 +178,7 @@ def run_strings(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
 def _repeated(runs: DataFrame) -> DataFrame:
     """The runs whose gram occurs in several, and whether these are too many to be merged (``large``)."""
     several = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    large = several.where(F.col("n") > MOST_CONTENTS).select("gram", F.lit(True).alias("large"))
-    # runs of a large gram need no lookup and are dealt out by their own hash
-    dealt = runs.join(F.broadcast(large), "gram", "left").withColumn("to", F.when(F.col("large"), F.xxhash64("doc", "run")).otherwise(F.col("gram")))
-    known = dealt.join(several.select(F.col("gram").alias("to"), F.lit(True).alias("known")), "to", "left").where("large or known")
-    return written(known.select(*runs.columns, F.coalesce("large", F.lit(False)).alias("large")))
+    return written(runs.join(several, "gram").select(*runs.columns, (F.col("n") > MOST_CONTENTS).alias("large")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
@@ -164,14 +194,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     so ``kept`` stays valid UTF-8. Other columns are not read.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63)).alias("doc"), text.alias("text")).select("doc", F.xxhash64("text").alias("tie"), "text")
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63)).alias("doc"), text.alias("text"))
+    repeated = not rows.groupBy("doc").count().where("count > 1").isEmpty()
+    rows = rows.select("doc", (F.xxhash64("text") if repeated else F.lit(0).cast("bigint")).alias("tie"), "text")
     key = ["doc", "tie"]
 
     def elect():
         def step(batch):
             for part in slices(batch, "text"):
-                row, start, count, gram, content = elected_runs(*utf8(part.column("text")), length)
-                yield {"gram": gram, "content": content, "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "run": (start << RUN_BITS) + count}
+                row, run, gram, content = elected_runs(*utf8(part.column("text")), length)
+                yield {"gram": gram, "content": content, "doc": part.column("doc").take(pa.array(row)), "tie": part.column("tie").take(pa.array(row)), "run": run}
         return step
 
     kind = "gram bigint, content bigint, doc bigint, tie bigint, run bigint"
@@ -182,30 +214,38 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     def with_text(open_runs):
         return rows.join(open_runs.groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.collect_list("run").alias("runs")), key)
 
-    def elect_again(gram):
+    def split(most):
         def start():
             def step(batch):
                 for part in slices(batch, "text", 1 << 19):
-                    data, to, row, begin = run_strings(part, length)
-                    string, start, count, longer, content = elected_runs(data, to, length, gram)
-                    row = pa.array(row[string])
-                    yield {"gram": longer, "content": content, "doc": part.column("doc").take(row), "tie": part.column("tie").take(row), "run": (begin[string] + start << RUN_BITS) + count}
+                    if "runs" in part.schema.names:  # whole texts with their runs; later on, each run has its own string
+                        data, to, row, _ = run_strings(part, length)
+                        run = part.column("runs").flatten().to_numpy()
+                    else:
+                        data, to = utf8(part.column("text"))
+                        row, run = np.arange(part.num_rows), part.column("run").to_numpy()
+                    of, run, gram, content, begin, end = split_runs(data, to, run, length, most)
+                    row, raw = pa.array(row[of]), data.tobytes()
+                    yield {"gram": gram, "content": content, "doc": part.column("doc").take(row), "tie": part.column("tie").take(row), "run": run,
+                           "text": pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())}
             return step
         return start
 
     again, few = [], []
-    for longer in (max(GRAM, length - SPARE), length, None):
-        first = runs.groupBy("gram", "content", "large").agg(F.min(F.struct(*key, "run")).alias("first"))
-        again.append(runs.join(first.drop("large"), ["gram", "content"]).where(F.struct(*key, "run") > F.col("first"))
-                     .select(*key, F.shiftright("run", RUN_BITS).alias("start"), (F.shiftright("run", RUN_BITS) + F.col("run").bitwiseAND((1 << RUN_BITS) - 1) + length - 1).alias("end")))
-        if longer is None:  # grams are whole windows now and have one content each
-            break
+    sizes = split_sizes(length)
+    while True:
+        own = [c for c in runs.columns if c == "text"]
+        place = F.struct(*key, "run")
+        first = runs.groupBy("gram", "content", "large").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in own])
+        again.append(runs.drop("large", *own).join(first.select("gram", "content", "first"), ["gram", "content"]).where(place > F.col("first"))
+                     .select(*key, F.shiftright("run", RUN_BITS).alias("start"), (F.shiftright("run", RUN_BITS) + F.col("run").bitwiseAND(COUNT) + length - 1).alias("end")))
         small = first.where("not large")
         mixed = small.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
         few.append(small.join(mixed, "gram").select("gram", "first.*"))
-        if runs.where("large").isEmpty():
+        if not sizes or runs.where("large").isEmpty():  # a gram that is a whole window has one content
             break
-        runs = _repeated(map_arrow(with_text(first.where("large").select("gram", "first.*")), elect_again(longer), kind))
+        large = first.where("large").select("gram", "first.*", *own)
+        runs = _repeated(map_arrow(large if own else with_text(large), split(sizes.pop(0)), f"{kind}, text binary"))
         release(docs.sparkSession)
 
     def cut_out():
