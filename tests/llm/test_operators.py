@@ -135,6 +135,22 @@ def test_secrets_of_known_formats_are_found(spark):
         assert "hunter22x" in known[0][1] if row.doc_id == 1 else row.s == ""
 
 
+def test_random_strings_are_told_from_identifiers(spark, sf001):
+    model = secret_scan.train(spark.read.parquet(f"{sf001}/documents.parquet"))
+    found = lambda texts: [bool(secret_scan.random_spans(text, model, [])) for text in texts]
+    # made-up keys and names, none of them from the samples that the model has seen
+    keys = secret_scan.random_samples(1000, 100)
+    assert np.mean(found(keys)) > 0.9
+    names = ["getUserAccountById2024", "iPhone15ProMaxCase256GB", "xxxxxxxxxxxxxxxxxxxx1", "release_candidate_2024_final", "src/main/resources/log4j2"]
+    assert not any(found(names))
+
+
+def test_a_very_long_run_of_letters_takes_little_time():
+    model = secret_scan.Model(np.zeros((67, 67)), 1.0)
+    assert secret_scan.random_spans("a" * 10_000_000, model, []) == []
+    assert len(secret_scan.random_spans("a1" * 5_000_000, model._replace(level=0.0), [])) == 1
+
+
 def test_tokens_equal_the_tokenizers_library(docs):
     library, texts = Tokenizer.from_file(TOKENIZER), texts_of(docs)
     for row in bpe.encode_decode(docs, TOKENIZER).collect():
