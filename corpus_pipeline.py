@@ -16,43 +16,60 @@ from revlens.operators.ranking import global_rank, materialize
 from revlens.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have, whatever columns they come with."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; null texts are judged as empty ones."""
     labels = read_table(spark, sf_dir, "labels").where(remainder("doc_id", 3) != 1)
-    return quality_model.score(docs, quality_model.train(docs, labels), name="_score").where("_score >= 0.5").drop("_score")
+    score = unused(docs, "score")
+    return quality_model.score(docs, quality_model.train(docs, labels), name=score).where(F.col(score) >= 0.5).drop(score)
 
 
-def number_rows(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number of each row's own in the order of ``doc_id``: the id itself if all rows have one of their own."""
+def number_rows(docs: DataFrame, name: str) -> DataFrame:
+    """Add a number of each row's own in the order of ``doc_id``: the id itself if all rows have one of their own."""
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.withColumn(name, F.col("doc_id"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    return global_rank(docs, order, "_row", kind="bigint")
+    return global_rank(docs, order, name, kind="bigint")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; every row is a document, whatever its id."""
-    rows = number_rows(docs)
-    kept = near_dedup.near_duplicates(rows, id_col="_row").where("kept").select("_row")
-    return rows.join(kept, "_row").select(*docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Every row is a document, whatever its id; rows with null or blank texts have no copies and stay.
+    """
+    row = unused(docs, "row")
+    rows = number_rows(docs, row)
+    kept = near_dedup.near_duplicates(rows, id_col=row).where("kept").select(row)
+    return rows.join(kept, row).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages out of a document that an earlier one holds; what is left stays."""
-    rows = number_rows(docs)
-    left = suffix_dedup.remove_repeats(rows, id_col="_row", whole_characters=True).select("_row", F.decode("kept", "UTF-8").alias("_text"))
-    cut = rows.drop("text", "n_chars").join(left, "_row").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("bigint"))
-    return cut.select(*docs.columns)
+    """Cut passages out of a document that an earlier one holds; what is left stays, and null texts stay null.
+
+    Rows that repeat an id count as documents one after the other.
+    """
+    row, left = unused(docs, "row"), unused(docs, "left")
+    rows = number_rows(docs, row)
+    cut = suffix_dedup.remove_repeats(rows, id_col=row, whole_characters=True).select(row, F.decode("kept", "UTF-8").alias(left))
+    missing = rows.withColumn("text", F.col("text").isNull())  # the text itself need not be joined
+    joined = missing.join(cut, row).withColumn("text", F.when(~F.col("text"), F.col(left)))
+    return joined.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in texts by a mask."""
+    """Replace credentials in texts by a mask; null texts stay null."""
     masked = secret_scan.redact(docs, secret_scan.train(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
+    """Tokenise the documents and pack them into sequences of 2048 tokens; null texts count as empty."""
     return packing.pack(docs, word_tokenizer())
 
 
