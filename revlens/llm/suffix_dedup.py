@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.texts import map_arrow, prefix_hash, release, slices, span_hash, utf8, written
+from revlens.llm.texts import map_arrow, mark_among, prefix_hash, release, slices, span_hash, utf8, written
 from revlens.operators.ranking import materialize
 
 GRAM = 32
@@ -40,6 +40,7 @@ MOST_CONTENTS = 1 << 11  # runs of one gram that are merged at once
 COUNT_BITS = 10
 RUN_BITS = 2 * COUNT_BITS  # a run is its start, the place of its gram in its first window, and its number of windows
 COUNT = (1 << COUNT_BITS) - 1
+REMOVED = "id bigint, kept binary, starts array<bigint>, ends array<bigint>, n_bytes bigint, n_removed bigint"
 _SEGMENT = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -212,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     release(docs.sparkSession)
 
     def with_text(open_runs):
-        return rows.join(open_runs.groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.collect_list("run").alias("runs")), key)
+        return mark_among(rows, open_runs, "doc", "open").where("open").drop("open").join(open_runs.groupBy(*key).agg(F.collect_list("gram").alias("grams"), F.collect_list("run").alias("runs")), key)
 
     def split(most):
         def start():
@@ -297,6 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     merged = materialize(map_arrow(strings, merge, "doc bigint, tie bigint, start bigint, end bigint"))
     release(docs.sparkSession)
     spans = reduce(DataFrame.union, again).union(merged).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = spans if repeated else written(spans)
 
     def remove():
         def step(batch):
@@ -326,12 +328,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                        "starts": as_lists(begin), "ends": as_lists(end), "n_bytes": np.diff(at), "n_removed": np.diff(at) - np.diff(left)}
         return step
 
+    if not repeated:  # texts without spans need no join
+        marked = mark_among(rows, spans, "doc", "cut")
+        none = F.lit(None).cast("array<bigint>")
+        whole = marked.where("cut").drop("cut").join(spans, key, "left").unionByName(marked.where("not cut").drop("cut").withColumns({"starts": none, "ends": none}))
+        out = whole.select(F.nullif("doc", F.lit(-2**63)).alias("id"), "text", "starts", "ends", F.lit(False).alias("again"))
+        return map_arrow(out, remove, REMOVED).withColumnRenamed("id", id_col)
     # rows repeated as a whole share a key; all but one of them repeat that one
     counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key, F.lit(True).alias("several"))
     whole = rows.join(spans, key, "left").join(counted, key, "left")
     number = F.when(F.col("several"), F.row_number().over(_same(key))).otherwise(1)
     out = whole.select(F.nullif("doc", F.lit(-2**63)).alias("id"), "text", "starts", "ends", (number > 1).alias("again"))
-    return map_arrow(out, remove, "id bigint, kept binary, starts array<bigint>, ends array<bigint>, n_bytes bigint, n_removed bigint").withColumnRenamed("id", id_col)
+    return map_arrow(out, remove, REMOVED).withColumnRenamed("id", id_col)
 
 
 def _same(key: list[str]):

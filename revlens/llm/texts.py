@@ -1,7 +1,7 @@
 """Vectorised access to text columns inside Arrow-batched tasks.
 
 The operators read a batch's text column as one UTF-8 byte buffer with row
-offsets and compute on all rows of a slice at once. Slices hold a few megabytes,
+offsets and compute on all rows of a slice at once. Slices hold about a megabyte,
 so the memory of a task does not depend on how many rows a batch has; a single
 longer text forms a slice of its own.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from revlens.operators.ranking import materialize
 from revlens.shipping import ship_package
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 FILTER_BITS = 1 << 26
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -177,6 +177,16 @@ def key_filter(rows: DataFrame, key: str) -> np.ndarray:
     return out
 
 
+def mark_among(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: false only for rows whose key ``keys`` surely lacks. The broadcast filter has a fixed size."""
+    place = lambda: filter_place(key) + 1
+    parts = keys.select(place().alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits"))
+    bit = F.bitmap_bit_position(place()).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.call_function("pmod", F.call_function("div", byte, F.element_at(F.array(*[F.lit(1 << k) for k in range(8)]), bit.bitwiseAND(7) + 1)), F.lit(2)) == 1, F.lit(False))
+    return rows.join(F.broadcast(parts), F.bitmap_bucket_number(place()) == F.col("_part"), "left").withColumn(name, held).drop("_part", "_bits")
+
+
 def may_hold(keys: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Whether the keys at these places may be among those of a filter."""
     return (keys[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
