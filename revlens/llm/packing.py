@@ -1,17 +1,18 @@
 """Packing tokenised documents into training sequences of a fixed capacity by harmonic classes.
 
-Class k holds pieces of exactly ``capacity // k`` tokens, and k of them fill a
-sequence. A document is cut greedily into the largest such shares; what is
-shorter than the smallest share is a remnant. As every sequence of a class takes
-the same number of equal pieces, a piece's place is known when it is cut: tasks
-pack on their own, without a shuffle, and hold only their open sequences. At the
-end of a task, the pieces of open sequences and the remnants are laid end to
-end, and the last rest is cut into sequences whose lengths are powers of two.
+Class k holds documents of over ``capacity / (k + 1)`` and up to ``capacity / k`` tokens, and k of
+them open a sequence. Its remaining room takes the longest waiting documents that fit, and in the
+end a part of one document that is cut up for this purpose, so few documents are cut and nothing
+is padded. Of a document longer than a sequence, whole sequences are taken first and the tail goes
+into its class. Tasks pack on their own, without a shuffle; what waits in one is bounded, since a
+class never holds more than a sequence. At the end of a task the rest is packed together, and the
+last tokens are cut into sequences whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from revlens.llm.bpe import BATCH_BYTES, encoder
 from revlens.llm.texts import map_arrow, slices
 
-SMALLEST_SHARE = 64
 OUT_ROWS = 20_000
 SCHEMA = "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 
@@ -30,27 +30,57 @@ SCHEMA = "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens b
 class HarmonicPacker:
     """Places pieces (document, start, ids, document tokens) into the sequences of one task."""
 
-    def __init__(self, capacity: int, first_sequence: int, smallest: int = SMALLEST_SHARE):
+    def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next = capacity, first_sequence
-        self.shares = sorted({capacity // k for k in range(1, capacity // min(smallest, capacity) + 1)}, reverse=True)
-        self.open: dict[int, list] = {s: [] for s in self.shares}
-        self.remnants: list = []
+        self.held: list = []  # pieces that wait for others of their class, shortest first, and their sizes
+        self.sizes: list[int] = []
+        self.cut = None  # what is left of the document that rooms are filled with
+        self.short: list | None = None  # a sequence that nothing was left to fill
         self.placed: list = []
 
     def add(self, doc, ids: np.ndarray) -> None:
-        at, total = 0, len(ids)
-        for share in self.shares:
-            while total - at >= share:
-                members = self.open[share]
-                members.append((doc, at, ids[at:at + share], total))
-                at += share
-                if len(members) == self.capacity // share:
-                    self._close(members)
-                    self.open[share] = []
-        if at < total:
-            self.remnants.append((doc, at, ids[at:], total))
-            if sum(len(r[2]) for r in self.remnants[-1:]) and len(self.remnants) >= self.capacity:
-                self._lay(self.remnants, False)
+        total = len(ids)
+        tail = total - total % self.capacity
+        for at in range(0, tail, self.capacity):
+            self._close([(doc, at, ids[at:at + self.capacity], total)])
+        if tail == total:
+            return
+        piece = (doc, tail, ids[tail:], total)
+        if self.short is not None:
+            members, self.short, self.cut = self.short, None, piece
+            self._fill(members, self.capacity)
+            return
+        per_sequence = self.capacity // (total - tail)
+        at = bisect_right(self.sizes, total - tail)
+        self.sizes.insert(at, total - tail)
+        self.held.insert(at, piece)
+        low, high = (bisect_right(self.sizes, self.capacity // k) for k in (per_sequence + 1, per_sequence))
+        if high - low == per_sequence:
+            members = self.held[low:high]
+            del self.held[low:high], self.sizes[low:high]
+            self._fill(members, self.capacity)
+
+    def _fill(self, members: list, size: int) -> None:
+        """Fill a sequence with the longest waiting pieces that fit, then with a part of one document."""
+        room = size - sum(len(m[2]) for m in members)
+        while room:
+            fits = bisect_right(self.sizes, room)
+            if fits:
+                self.sizes.pop(fits - 1)
+                piece = self.held.pop(fits - 1)
+            else:
+                if self.cut is None and self.held:
+                    self.sizes.pop()
+                    self.cut = self.held.pop()
+                if self.cut is None:
+                    self.short = members
+                    return
+                doc, at, ids, total = self.cut
+                piece = (doc, at, ids[:room], total)
+                self.cut = (doc, at + room, ids[room:], total) if len(ids) > room else None
+            members.append(piece)
+            room -= len(piece[2])
+        self._close(members)
 
     def _close(self, members: list) -> None:
         offset = 0
@@ -59,30 +89,16 @@ class HarmonicPacker:
             offset += len(piece[2])
         self.next += 1
 
-    def _lay(self, pieces: list, last: bool) -> None:
-        """Fill sequences with pieces end to end; what fills none stays, or closes in powers of two."""
-        left = sum(len(p[2]) for p in pieces)
-        members, room = [], 0
-        queue = pieces[::-1]
-        while queue:
-            if not members:
-                if left < self.capacity and not last:
-                    break
-                room = size = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
-                left -= size
-            doc, at, ids, total = queue.pop()
-            members.append((doc, at, ids[:room], total))
-            if len(ids) > room:
-                queue.append((doc, at + room, ids[room:], total))
-            room -= len(members[-1][2])
-            if not room:
-                self._close(members)
-                members = []
-        self.remnants = queue[::-1]
-
     def finish(self) -> None:
-        self._lay([p for members in self.open.values() for p in members] + self.remnants, True)
-        self.open = {s: [] for s in self.shares}
+        """Pack what waits; the last rest goes into sequences whose lengths are powers of two."""
+        self.held = sorted(self.held + (self.short or []) + ([self.cut] if self.cut else []), key=lambda piece: len(piece[2]))
+        self.sizes = [len(piece[2]) for piece in self.held]
+        self.short = self.cut = None
+        left = sum(self.sizes)
+        while left:
+            size = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
+            self._fill([], size)
+            left -= size
 
     def take(self) -> dict:
         doc, start, ids, total, sequence, offset = map(list, zip(*self.placed, strict=True)) if self.placed else [[]] * 6

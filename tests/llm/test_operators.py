@@ -178,6 +178,29 @@ def test_packing_holds_every_token_once(docs):
         assert end <= 2048
 
 
+def test_packing_cuts_few_documents_and_pads_nothing():
+    pick = np.random.default_rng(6)
+    for sizes in (pick.lognormal(6, 1, 3000).astype(int) + 1, np.full(500, 1500), np.full(5000, 1), np.array([2048, 4096, 3]), np.zeros(0, int)):
+        packer = packing.HarmonicPacker(2048, 0)
+        most_held = 0
+        for doc, size in enumerate(sizes.tolist()):
+            packer.add(doc, np.arange(size))
+            most_held = max(most_held, sum(packer.sizes))
+        packer.finish()
+        starts, lengths = collections.defaultdict(list), collections.Counter()
+        for doc, start, ids, total, sequence, offset in packer.placed:
+            assert offset == lengths[sequence] and total == sizes[doc] and ids[0] == start
+            starts[doc].append((start, len(ids)))
+            lengths[sequence] += len(ids)
+        for doc, size in enumerate(sizes.tolist()):
+            assert sum(n for _, n in starts[doc]) == size and len({s for s, _ in starts[doc]}) == len(starts[doc])
+        assert all(n <= 2048 and n & (n - 1) == 0 for n in lengths.values())
+        assert most_held < 2048 * 2 * 2048**0.5
+        if len(sizes) == 3000:
+            fit = [doc for doc in starts if sizes[doc] <= 2048]
+            assert np.mean([len(starts[doc]) > 1 for doc in fit]) < 0.05
+
+
 def test_chat_format_reads_back(spark):
     # made-up turns; some hold control strings of chat templates
     turns = [(1, 0, "user", "a <|end|> b\\"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, "assistant", None), (2, None, None, ""), (2, 5, "assistant", "\\<|x"), (None, 1, "user", "hi")]
