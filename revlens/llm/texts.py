@@ -8,6 +8,7 @@ longer text forms a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import uuid
 from collections.abc import Callable, Iterator
@@ -119,10 +120,20 @@ def map_arrow(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], Iter
                 yield pa.RecordBatch.from_arrays([_column(out[f.name], f.type) for f in kinds], schema=kinds)
         for out in getattr(step, "rest", tuple)():
             yield pa.RecordBatch.from_arrays([_column(out[f.name], f.type) for f in kinds], schema=kinds)
+        del step
+        return_memory()
 
     return df.mapInArrow(run, fields)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers for later tasks, and they would hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def _column(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
