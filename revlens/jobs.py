@@ -17,13 +17,13 @@ from revlens.functions.text import clean_text as clean
 from revlens.functions.timestamps import hour_bucket as hour_of, parse_event_ts as parse_ts
 from revlens.operators import aggregates as agg
 from revlens.operators import diagnostics as diag
-from revlens.operators import fairness, recommend, serving, wording
+from revlens.operators import fairness, recommend, serving, turning, wording
 from revlens.operators.dedup import dedup_reviews as dedup
 from revlens.operators.aggregates import product_storage_rows
 from revlens.operators.quality import apply_defaults as defaults
 from revlens.operators.ranking import materialize
 from revlens.operators.validate import validate_raw_rows as validate
-from revlens.plans import enrich, queue, refresh, rescore
+from revlens.plans import enrich, queue, recover, refresh, rescore
 from revlens.schemas import ERROR_LOG_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RAW_FIELDS
 from revlens.session import new_work_dir, prepare_session
 from revlens.sources import error_log as errors
@@ -208,6 +208,19 @@ def fair_product_ratings(spark: SparkSession, root: str) -> DataFrame:
     return fairness.fair_ratings(_facts(spark, root))
 
 
+def product_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    return turning.turning_points(_facts(spark, root))
+
+
+def recover_quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all landed batches, then repair what they left in quarantine; returns the repaired facts."""
+    raw, lexicon, work = _raw(spark, root), tables.lexicon(spark, root), new_work_dir(spark, "recovered")
+    facts = enrich.enrich_all_batches(raw, _facts(spark, root), lexicon)
+    facts.withColumn("batch", F.lit("landed")).write.partitionBy("batch").parquet(f"{work}/facts")
+    return recover.run_recovery(raw, lexicon, tables.product_summary(spark, root), tables.country_summary(spark, root),
+                                f"{work}/facts", f"{work}/aggregates", f"{work}/errors", "recovered")
+
+
 def queue_to_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Land, enrich and aggregate all queued messages; returns the product aggregate."""
     prepare_session(spark)
