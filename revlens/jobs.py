@@ -17,7 +17,7 @@ from revlens.functions.text import clean_text as clean
 from revlens.functions.timestamps import hour_bucket as hour_of, parse_event_ts as parse_ts
 from revlens.operators import aggregates as agg
 from revlens.operators import diagnostics as diag
-from revlens.operators import fairness, recommend, serving, turning, wording
+from revlens.operators import fairness, recommend, rings, serving, turning, wording
 from revlens.operators.dedup import dedup_reviews as dedup
 from revlens.operators.aggregates import product_storage_rows
 from revlens.operators.quality import apply_defaults as defaults
@@ -212,6 +212,10 @@ def product_turning_points(spark: SparkSession, root: str) -> DataFrame:
     return turning.turning_points(_facts(spark, root))
 
 
+def reviewer_rings(spark: SparkSession, root: str) -> DataFrame:
+    return rings.reviewer_rings(_facts(spark, root))
+
+
 def recover_quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Apply all landed batches, then repair what they left in quarantine; returns the repaired facts."""
     raw, lexicon, work = _raw(spark, root), tables.lexicon(spark, root), new_work_dir(spark, "recovered")
