@@ -20,10 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.bpe import BATCH_BYTES, encoder
+from revlens.llm.bpe import encoder
 from revlens.llm.texts import map_arrow, slices
 
-OUT_ROWS = 20_000
+BATCH_BYTES = 4 << 20  # of text that are encoded together
+OUT_TOKENS = 1 << 20  # placed tokens that a task holds before it hands them on
 SCHEMA = "id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 
 
@@ -37,6 +38,7 @@ class HarmonicPacker:
         self.cut = None  # what is left of the document that rooms are filled with
         self.short: list | None = None  # a sequence that nothing was left to fill
         self.placed: list = []
+        self.tokens = 0  # in the placed pieces
 
     def add(self, doc, ids: np.ndarray) -> None:
         total = len(ids)
@@ -87,6 +89,7 @@ class HarmonicPacker:
         for piece in members:
             self.placed.append((*piece, self.next, offset))
             offset += len(piece[2])
+        self.tokens += offset
         self.next += 1
 
     def finish(self) -> None:
@@ -102,7 +105,7 @@ class HarmonicPacker:
 
     def take(self) -> dict:
         doc, start, ids, total, sequence, offset = map(list, zip(*self.placed, strict=True)) if self.placed else [[]] * 6
-        self.placed = []
+        self.placed, self.tokens = [], 0
         raw = [i.astype("<u4").tobytes() for i in ids]
         return {"id": pa.array(doc, pa.int64()), "start": start, "length": [len(i) for i in ids], "ids_crc32": list(map(zlib.crc32, raw)),
                 "doc_tokens": total, "sequence_id": sequence, "offset": offset, "token_ids": raw}
@@ -129,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
                 ids, at = bpe.encode(part.column("text").fill_null("").to_pylist())
                 for doc, a, b in zip(part.column("id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
                     packer.add(doc, np.append(ids[a:b], np.int32(end_id)))
-                    if len(packer.placed) >= OUT_ROWS:
+                    if packer.tokens >= OUT_TOKENS:
                         yield packer.take()
 
         def rest():
