@@ -10,7 +10,7 @@ from revlens.operators.ranking import materialize
 
 LEAST_PRODUCTS = 3                   # agreeing on fewer may be chance
 WEEK = 7 * 24 * 3600 * 1_000_000     # microseconds between two ratings that still count as given together
-BLOCK = 500                          # reviewers of one product that a task pairs with as many others
+BLOCK = 500                          # reviewers that a task pairs with as many others
 
 # What ``reviewer_rings`` returns, over the table ``stored_reviews``.
 REVIEWER_RINGS_SQL = """
@@ -40,48 +40,54 @@ def together(a: str, b: str) -> Column:
     return F.greatest(F.col(f"{a}.first") - F.col(f"{b}.last"), F.col(f"{b}.first") - F.col(f"{a}.last")) <= WEEK
 
 
-def agreeing_pairs(ratings: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of reviewers who agree on a product, and on how many (``shared``).
+def meeting_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of reviewers who have a ``key`` in common.
 
-    The reviewers of a product are dealt out in blocks; each pair of blocks is a task of its own.
+    The reviewers of a key are dealt out in blocks; each pair of blocks is a task of its own.
     """
-    group = ["product_id", "rating", "span"]
-    placed = ratings.withColumn("span", F.explode(F.array("week", F.col("week") + WEEK)))
-    blocks = placed.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    dealt = placed.join(blocks, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
-        .withColumn("own", F.pmod(F.xxhash64("user_id"), F.col("blocks")).cast("int")) \
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("reviewers")).where("reviewers > 1")
+    dealt = keys.join(shared, "key").withColumn("blocks", F.ceil(F.col("reviewers") / BLOCK).cast("int")) \
+        .withColumn("own", F.pmod(F.xxhash64("reviewer"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    side = lambda i, j: dealt.select(*group, "user_id", "week", "first", "last", F.col(i).alias("i"), F.col(j).alias("j"))
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in [*group, "i", "j"]]
-    once = F.col("x.span") == F.greatest("x.week", "y.week")  # ratings of one week meet in two spans
-    pairs = side("own", "other").alias("x").join(side("other", "own").alias("y"), [*same, F.col("x.user_id") < F.col("y.user_id"), once, together("x", "y")])
-    agreed = pairs.select(F.col("x.user_id").alias("a"), F.col("y.user_id").alias("b"), "x.product_id").distinct()
-    return agreed.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    side = lambda name, i, j: dealt.select("key", F.col("reviewer").alias(name), F.col(i).alias("i"), F.col(j).alias("j"))
+    return side("a", "own", "other").join(side("b", "other", "own"), ["key", "i", "j"]).where("a < b").select("a", "b").distinct()
 
 
-def reviewer_links(facts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of reviewers who agree on at least ``LEAST_PRODUCTS`` products.
+def likely_pairs(ratings: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of reviewers among whom are all that agree on at least ``LEAST_PRODUCTS`` products.
 
-    Two such reviewers also agree on a product that is not among the most reviewed ones of either. So
-    pairs are formed without each reviewer's ``LEAST_PRODUCTS - 1`` most reviewed products, and
-    these are looked up for the pairs found. A product that everyone reviews forms no pairs.
+    Of the products on which two reviewers agree, take the two with the fewest reviewers. Each
+    reviewer then has ``LEAST_PRODUCTS - 2`` products or more that are reviewed more often than
+    both. So reviewers meet by two products at once, and a product that everyone reviews brings nobody together.
     """
-    ratings = materialize(weekly_ratings(facts))
-    products = ratings.select("user_id", "product_id").distinct()
-    reviewers = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("reviewers"), "product_id")
-    common = products.join(reviewers, "product_id").withColumn("place", F.row_number().over(order)).where(F.col("place") < LEAST_PRODUCTS)
-    common = materialize(common.select("user_id", "product_id"))
-    pairs = agreeing_pairs(ratings.join(common, ["user_id", "product_id"], "left_anti"))
-
-    few = common.groupBy("user_id").agg(F.collect_list("product_id").alias("products"))
-    of = lambda name: few.select(F.col("user_id").alias(name), F.col("products").alias(f"{name}_products"))
-    asked = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "shared", F.explode(F.array_union("a_products", "b_products")).alias("product_id"))
-    found = asked.alias("p").join(ratings.alias("x"), [F.col("p.a") == F.col("x.user_id"), F.col("p.product_id") == F.col("x.product_id")], "left") \
-        .join(ratings.alias("y"), [F.col("p.b") == F.col("y.user_id"), F.col("p.product_id") == F.col("y.product_id"), F.col("x.rating") == F.col("y.rating"), together("x", "y")], "left")
+    products = ratings.select("reviewer", "product_id").distinct()
+    popular = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    order = Window.partitionBy("reviewer").orderBy(F.desc("reviewers"), "product_id")
+    placed = products.join(popular, "product_id").select("reviewer", "product_id", F.row_number().over(order).alias("place"))
+    # ratings at most a week apart fall into the same span, or the later one into that of a week after the earlier one
+    spans = F.array_distinct(F.array(*[F.floor((F.col(at) + later) / (2 * WEEK)) for at in ("first", "last") for later in (0, WEEK)]))
+    rated = ratings.withColumn("span", F.explode(spans)).join(placed.where(F.col("place") > LEAST_PRODUCTS - 2), ["reviewer", "product_id"]) \
+        .select("reviewer", "place", F.xxhash64("product_id", "rating", "span").alias("rated")).distinct()
+    more = rated.select("reviewer", F.col("place").alias("next"), F.col("rated").alias("also"))
+    return meeting_pairs(rated.join(more, "reviewer").where("place < next").select("reviewer", F.xxhash64("rated", "also").alias("key")))
+
+
+def reviewer_links(facts: DataFrame) -> DataFrame:
+    """Pairs of reviewers, ``a`` and ``b``, who agree on at least ``LEAST_PRODUCTS`` products; each pair once."""
+    weekly = weekly_ratings(facts)
+    reviewers = materialize(weekly.select("user_id").distinct().withColumn("reviewer", F.monotonically_increasing_id()))  # numbers take less room than ids
+    ratings = materialize(weekly.join(reviewers, "user_id").drop("user_id", "week"))
+
+    # look up the products of the one who has fewer
+    sizes = ratings.groupBy("reviewer").agg(F.count(F.lit(1)).alias("size"))
+    of = lambda name: sizes.select(F.col("reviewer").alias(name), F.struct("size", F.col("reviewer").alias("id")).alias(f"of_{name}"))
+    asked = likely_pairs(ratings).join(of("a"), "a").join(of("b"), "b").select(F.least("of_a", "of_b")["id"].alias("a"), F.greatest("of_a", "of_b")["id"].alias("b"))
+    agreed = asked.join(ratings.alias("x"), F.col("a") == F.col("x.reviewer")) \
+        .join(ratings.alias("y"), [F.col("b") == F.col("y.reviewer"), *[F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("product_id", "rating")], together("x", "y")])
     # one row per pair and product first, so that a pair's products are counted without keeping them
-    each = found.groupBy("a", "b", "shared", "p.product_id").agg(F.max(F.col("y.user_id").isNotNull().cast("int")).alias("agreed"))
-    return each.groupBy("a", "b", "shared").agg(F.sum("agreed").alias("more")).where(F.col("shared") + F.col("more") >= LEAST_PRODUCTS).select("a", "b")
+    links = agreed.select("a", "b", "x.product_id").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= LEAST_PRODUCTS)
+    named = lambda name: reviewers.select(F.col("reviewer").alias(name), F.col("user_id").alias(f"{name}_id"))
+    return links.join(named("a"), "a").join(named("b"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
 
 
 def reviewer_rings(facts: DataFrame) -> DataFrame:

@@ -43,3 +43,11 @@ def test_a_product_of_all_reviewers_forms_no_pairs(spark):
     crowd = crowd.union(spark.createDataFrame([("u7", "p3"), ("u8", "p3")], crowd.schema))
     reviews = crowd.select("user_id", "product_id", F.lit(1).alias("rating"), F.lit("2026-02-01").cast("timestamp").alias("event_ts"))
     assert sorted(map(tuple, rings.reviewer_rings(reviews).collect())) == [("u7", "u7", 2, 1), ("u8", "u7", 2, 1)]
+
+
+def test_one_product_in_common_forms_no_pairs(spark):
+    # made up: 50,000 reviewers of the same three products, who rate two of them at different times
+    days = F.when(F.col("product_id") == "p3", 0).otherwise(15 * F.col("id"))
+    crowd = spark.range(50_000).select("id", F.explode(F.array(*map(F.lit, ("p1", "p2", "p3")))).alias("product_id"))
+    crowd = crowd.select(F.concat(F.lit("u"), "id").alias("user_id"), "product_id", F.lit(1).alias("rating"), F.timestamp_seconds(days * 86400).alias("event_ts"))
+    assert rings.reviewer_rings(crowd).collect() == []
