@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import bpe, fill_in_middle, filter_audit, language_id, main_text, near_dedup, packing, quality_model, quality_rules, secret_scan, suffix_dedup
+from revlens.llm.texts import written
 from revlens.sources.tables import read_table
 
 
@@ -40,8 +41,9 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     trusted = labels.where("quality = 1 and toxic = 0").select("doc_id")
     ratios = quality_rules.train(docs, trusted.where(remainder("doc_id", 5) != 0))
-    least = quality_rules.least_ratio(docs, trusted.where(remainder("doc_id", 5) == 0), ratios)
-    return quality_rules.judge(docs, ratios, least).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+    rated = written(quality_rules.judge(docs, ratios))
+    least = quality_rules.least_ratio(rated, trusted.where(remainder("doc_id", 5) == 0))
+    return rated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (F.col("kept") & (F.col("ratio") >= least)).alias("kept"), "ratio")
 
 
 def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:

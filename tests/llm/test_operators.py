@@ -228,6 +228,11 @@ def test_text_statistics_equal_brute_force(docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (row.base_failed and row.kept)
 
 
+def test_all_trusted_texts_form_the_target(spark):
+    texts = spark.range(45_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.col("id"), F.col("id") % 7).alias("text"))
+    assert quality_rules.train(texts, texts).where("abs(value) > 1e-12").isEmpty()  # every text is trusted, so nothing sets them apart
+
+
 def test_quality_rules_agree_with_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     known = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 0").select("doc_id", "quality")
