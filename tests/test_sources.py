@@ -67,3 +67,25 @@ def test_only_a_missing_path_counts_as_no_history(spark, tmp_path):
     (broken / "part-0.parquet").write_text("not a Parquet file, made up for this test")
     with pytest.raises((PySparkException, Py4JJavaError)):
         latest_version(spark, str(tmp_path / "table"))
+
+
+def test_archive_is_begun_in_a_new_folder_and_then_keeps_other_batches(spark, sf001):
+    raw, lex = spark.read.parquet(f"{sf001}/raw_reviews.parquet"), spark.read.parquet(f"{sf001}/lexicon.parquet")
+    a, b = sorted(r[0] for r in raw.select("batch_file").distinct().limit(2).collect())
+    rows = enrich.archive_rows(raw.where(F.col("batch_file").isin(a, b)), lex)
+    root = f"{new_work_dir(spark, 'test-archive')}/new"
+    write_archive(rows, root)
+    write_archive(rows.where(F.col("batch_file") == a), root)
+    assert spark.read.parquet(root).count() == rows.count()
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    root = f"{new_work_dir(spark, 'test-listing')}/parts"
+    spark.range(50).withColumn("part", F.col("id")).coalesce(1).write.partitionBy("part").parquet(root)
+    sc = spark.sparkContext
+    sc.setJobGroup("test-listing", "listing")
+    spark.read.schema("id long, part long").parquet(root)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("test-listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 2 * sc.defaultParallelism for s in stages)
+    sc.setLocalProperty("spark.jobGroup.id", None)
