@@ -52,11 +52,18 @@ def classifier_pipeline(max_iter: int = 20, reg: float = 0.001) -> Pipeline:
 
 
 def fit_classifier(stored: DataFrame, lexicon: DataFrame) -> PipelineModel:
-    """Fit on the stored reviews; the scored training frame is persisted once for the optimiser's passes."""
+    """Fit on the stored reviews.
+
+    Texts are scored, split and counted once; what is persisted for the passes of the
+    fit are the word counts and lexicon features, not the texts.
+    """
     rows = training_rows(stored).withColumn("_row", F.monotonically_increasing_id()).select("_row", "text", "target")
-    train = with_lexicon_features(rows, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
+    stages = classifier_pipeline().getStages()
+    fixed, fitted = stages[:3], stages[3:]  # label, words and their counts need no fit
+    counted = PipelineModel(fixed).transform(with_lexicon_features(rows, lexicon))
+    train = counted.select("label", "tf", "lex_score", "lex_pos", "lex_neg").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return classifier_pipeline().fit(train)
+        return PipelineModel(fixed + Pipeline(stages=fitted).fit(train).stages)
     finally:
         train.unpersist()
 

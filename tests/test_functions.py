@@ -1,6 +1,7 @@
 """Golden cases for cleaning, event-time parsing, labels and display strings."""
 
 import datetime as dt
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ def test_clean_text_golden(spark):
     assert [r.got for r in got] == [r.want for r in got]
 
 
+def test_clean_text_trims_every_unicode_space_at_the_edges(spark):
+    spaces = [c for c in map(chr, range(0x10000)) if unicodedata.category(c)[0] == "Z"] + list("\t\n\v\f\r\x1c\x1d\x1e\x1f\x85")
+    df = spark.createDataFrame([(f"{c} {c}a{c}b{c}{c}",) for c in spaces] + [("".join(spaces),)], "t string")
+    assert {r[0] for r in df.select(clean_text(F.col("t"))).collect()} == {"a b", ""}
+
+
 def test_clean_text_laws(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_reviews.parquet").select("review_text").distinct()
     once = raw.select(clean_text(F.col("review_text")).alias("c"))
